@@ -23,7 +23,7 @@ from retail_staging import specs
 from retail_staging.operators.lineage import rank_by_line
 from retail_staging.operators.pending import pending_files
 from retail_staging.operators.typed import normalize_nulls, project_typed
-from retail_staging.plans import monitoring, quality, snapshots, stage_reports
+from retail_staging.plans import generate, generate_checks, monitoring, quality, snapshots, stage_reports
 from retail_staging.plans.loader import LoadFailed, copy_into, validated_table
 from retail_staging.plans.pipeline import load_all, run_rows, scheduled_runs, slot_after, slot_not_before
 from retail_staging.plans.store import StagingStore
@@ -379,3 +379,112 @@ def export_staging_csv(spark: SparkSession, folder: str) -> DataFrame:
                                order_by=["stg_file_name", "stg_row_number"])
     paths = [f"{export}/{name}" for name in written]
     return reduce(DataFrame.unionByName, [csv_io.read_text_lines(spark, p) for p in paths])
+
+
+# -- synthetic data ----------------------------------------------------------------------------
+def generator_config(spark: SparkSession, folder: str, seed: int = 42) -> "generate.GeneratorConfig":
+    """Generator parameters scaled to the staged inputs: as many customers, orders and
+    products (rounded up to whole categories) as there are staged records of each."""
+    counts = {
+        name: spark.read.parquet(f"{folder}/raw_{name}.parquet").count()
+        for name in ("products", "customers", "orders")
+    }
+    per_category = max(5, -(-counts["products"] // len(generate.CATEGORIES)))
+    return generate.GeneratorConfig(
+        seed=seed,
+        products_per_category=per_category,
+        customers=max(1, counts["customers"]),
+        orders=max(1, counts["orders"]),
+    )
+
+
+def raw_field_order(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Field names of a staged record table, in file order."""
+    cols = spark.read.parquet(f"{folder}/raw_{name}.parquet").columns
+    return [c for c in cols if c not in ("file_id", "line_no")]
+
+
+def gen_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """The fixed lookups, written as regions.csv, categories.csv and suppliers.csv."""
+    lookups = generate.gen_lookups(spark)
+    stage = f"{new_workspace(spark, 'lookups')}/stage"
+    for name in ("regions", "categories", "suppliers"):
+        order = raw_field_order(spark, folder, name)
+        csv_io.write_csv(lookups[name].select(*order), stage, f"{name}.csv", columns=order, order_by=[order[0]])
+    return generate.lookup_rows(lookups)
+
+
+def gen_products(spark: SparkSession, folder: str) -> DataFrame:
+    cfg = generator_config(spark, folder)
+    return generate.gen_products(spark, cfg).select(*raw_field_order(spark, folder, "products"))
+
+
+def gen_customers(spark: SparkSession, folder: str) -> DataFrame:
+    cfg = generator_config(spark, folder)
+    return generate.gen_customers(spark, cfg).select(*raw_field_order(spark, folder, "customers"))
+
+
+def _dataset(spark: SparkSession, folder: str):
+    cfg = generator_config(spark, folder)
+    return cfg, generate.generate(spark, cfg)
+
+
+def gen_orders(spark: SparkSession, folder: str) -> DataFrame:
+    _, data = _dataset(spark, folder)
+    return data.orders.select(*raw_field_order(spark, folder, "orders"))
+
+
+def order_status_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    cfg = generator_config(spark, folder)
+    headers = generate.gen_order_headers(spark, cfg, cfg.customers)
+    return generate.order_status_by_age(headers, cfg.as_of, cfg.seed)
+
+
+def gen_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    _, data = _dataset(spark, folder)
+    return data.order_items.select(*raw_field_order(spark, folder, "order_items"))
+
+
+def price_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    _, data = _dataset(spark, folder)
+    return data.lines.select("item_id", "discounted", "unit_price", "total_price")
+
+
+def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    cfg, data = _dataset(spark, folder)
+    headers = data.orders.select("order_id", "shipping_cost")
+    return generate.order_totals(headers, data.lines)
+
+
+def generate_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate the shop into a new stage folder and report each file's row count."""
+    cfg = generator_config(spark, folder)
+    stage = f"{new_workspace(spark, 'generated')}/stage"
+    return generate.generate_dataset(spark, stage, cfg)
+
+
+def generated_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate into an empty stage, run the load, and compare staged rows with generated ones."""
+    from retail_staging.sources.stage import DirectoryStage
+
+    cfg = generator_config(spark, folder)
+    workspace = new_workspace(spark, "round-trip")
+    stage_path = f"{workspace}/stage"
+    counts = {r.file_name: r.rows for r in generate.generate_dataset(spark, stage_path, cfg).collect()}
+    data = generate.generate(spark, cfg)
+    stage = DirectoryStage(spark, stage_path)
+    store = StagingStore(spark, f"{workspace}/warehouse")
+    store.create()
+    load_all(store, stage, stage.default_clock(), raise_on_failure=False)
+    rows = []
+    for spec in TABLES:
+        generated = data.tables()[spec.name].select(*spec.column_names)
+        staged = store.read_table(spec).select(*spec.column_names)
+        equal = generated.exceptAll(staged).limit(1).count() == 0 and staged.exceptAll(generated).limit(1).count() == 0
+        rows.append((spec.table, counts[spec.file_name], staged.count(), equal))
+    return spark.createDataFrame(rows, "table_name string, generated bigint, loaded bigint, equal boolean")
+
+
+def check_generator_invariants(spark: SparkSession, folder: str) -> DataFrame:
+    cfg, data = _dataset(spark, folder)
+    return generate_checks.generator_invariants(data, cfg)
