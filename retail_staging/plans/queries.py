@@ -488,3 +488,32 @@ def generated_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def check_generator_invariants(spark: SparkSession, folder: str) -> DataFrame:
     cfg, data = _dataset(spark, folder)
     return generate_checks.generator_invariants(data, cfg)
+
+
+# -- streaming -----------------------------------------------------------------------------------
+def stream_stage_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stage's file versions and report each file name once, on first appearance."""
+    from retail_staging.streaming import stream
+
+    workspace = new_workspace(spark, "arrivals")
+    notices = stream.read_notices(spark, folder, "stage_files.parquet")
+    query = stream.stream_stage_arrivals(spark, notices, f"{workspace}/arrivals", f"{workspace}/checkpoint")
+    query.awaitTermination()
+    arrivals = spark.read.parquet(f"{workspace}/arrivals")
+    versions = stage_of(spark, folder).versions().groupBy("file_name").agg(F.count(F.lit(1)).alias("versions"))
+    return arrivals.join(versions, "file_name", "left").select(
+        "file_name", "file_id", "modified_ts", F.coalesce("versions", F.lit(0)).cast("long").alias("versions")
+    )
+
+
+def stream_load_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stage in 30-minute windows, loading after the recorded history; totals per table."""
+    from retail_staging.streaming import stream
+
+    stage = stage_of(spark, folder)
+    history = ledger_of(spark, folder)
+    store = fresh_store(spark, "stream-load", history)
+    notices = stream.read_notices(spark, folder, "stage_files.parquet")
+    query = stream.stream_load(spark, notices, stage, store, f"{store.root}/_checkpoint")
+    query.awaitTermination()
+    return stream.streamed_totals(store, history)
