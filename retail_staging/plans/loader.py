@@ -82,17 +82,30 @@ def copy_into(store: StagingStore, stage: Stage, spec: TableSpec, clock=None, *,
     load_time = as_timestamp(load_time) if load_time is not None else clock
     ledger = store.ledger() if use_ledger else spark.createDataFrame([], specs.LEDGER_SCHEMA)
 
-    files = pending_files(stage.versions(), ledger, clock, [spec])
-    n_files = files.count()
+    files = materialize(pending_files(stage.versions(), ledger, clock, [spec]))
+    known = store.file_reports().where(F.col("table_name") == F.lit(spec.ledger_name)).drop("table_name")
+    seen = files.join(known, ["file_name", "checksum"], "left").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("rows_parsed").alias("known"),
+        F.coalesce(F.max(F.col("bad_rows") > 0), F.lit(False)).alias("bad"),
+    ).first()
+    n_files = seen["n"]
     if n_files == 0:
         return empty_results(store)
 
-    incoming = store.incoming_path()
-    checked = staged_rows(stage, spec, files, n_files)
-    checked.withColumn("stg_file_key", F.xxhash64("file_name", "checksum")).write.parquet(incoming)
-    staged = spark.read.parquet(incoming)
+    incoming = None
+    if seen["known"] == n_files and seen["bad"]:
+        # Every pending version was checked before and one of them is bad: the load
+        # fails again without reading any record.
+        report = sized_join(files.select("file_id", "file_name", "checksum"), known, ["file_name", "checksum"],
+                            small_rows=n_files).drop("file_name", "checksum")
+    else:
+        incoming = store.incoming_path()
+        checked = staged_rows(stage, spec, files, n_files)
+        checked.withColumn("stg_file_key", F.xxhash64("file_name", "checksum")).write.parquet(incoming)
+        staged = spark.read.parquet(incoming)
+        report = file_report(staged)
 
-    report = file_report(staged)
     per_file = sized_join(files, report, ["file_id"], "left", small_rows=n_files).select(
         F.lit(spec.ledger_name).alias("table_name"),
         "file_id", "file_name", "checksum", "file_size", "modified_ts",
@@ -100,6 +113,7 @@ def copy_into(store: StagingStore, stage: Stage, spec: TableSpec, clock=None, *,
         F.coalesce("bad_rows", F.lit(0)).cast("long").alias("bad_rows"),
         F.col("first_bad_row").cast("long").alias("first_error_row"),
         F.col("first_bad_column").alias("first_error_column"),
+        "first_bad_value", "first_bad_reason",
         error_message(F.col("file_name"), F.col("first_bad_row"), F.col("first_bad_column"),
                       F.col("first_bad_value"), F.col("first_bad_reason")).alias("first_error_message"),
         F.lit(run_start).cast("timestamp_ntz").alias("run_start_ts"),
@@ -108,6 +122,12 @@ def copy_into(store: StagingStore, stage: Stage, spec: TableSpec, clock=None, *,
     results_path = store.results_path()
     per_file.write.parquet(results_path)
     per_file = spark.read.parquet(results_path)
+    if incoming is not None:
+        store.append_file_reports(per_file.select(
+            "table_name", "file_name", "checksum", "rows_parsed", "bad_rows",
+            F.col("first_error_row").alias("first_bad_row"), F.col("first_error_column").alias("first_bad_column"),
+            "first_bad_value", "first_bad_reason",
+        ))
     failed = per_file.where(F.col("bad_rows") > 0).limit(1).count() > 0
     status = specs.LOAD_FAILED if failed else specs.LOADED
 
@@ -131,7 +151,8 @@ def copy_into(store: StagingStore, stage: Stage, spec: TableSpec, clock=None, *,
         "first_error_row", "first_error_column", "first_error_message", "run_start_ts", "load_time",
     )
     store.append_ledger(ledger_rows(out, stage.location))
-    store.discard(incoming)
+    if incoming is not None:
+        store.discard(incoming)
     if failed and raise_on_failure:
         raise LoadFailed(spec, out, f"load of {spec.table} failed: a staged field cannot be converted")
     return out

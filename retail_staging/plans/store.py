@@ -22,6 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retail_staging import specs
 from retail_staging.specs import TableSpec
@@ -29,8 +30,21 @@ from retail_staging.specs import TableSpec
 SCHEMAS = ("staging", "dw_core", "dw_marts")
 LEDGER = "load_ledger"
 LOAD_LOG = "stg_load_log"
+FILE_REPORTS = "_file_reports"
 LEDGER_KEY = ["table_name", "file_name", "checksum", "run_start_ts"]
 
+FILE_REPORT_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("checksum", T.StringType()),
+    T.StructField("rows_parsed", T.LongType()),
+    T.StructField("bad_rows", T.LongType()),
+    T.StructField("first_bad_row", T.LongType()),
+    T.StructField("first_bad_column", T.StringType()),
+    T.StructField("first_bad_value", T.StringType()),
+    T.StructField("first_bad_reason", T.StringType()),
+])
+
 
 class StagingStore:
     """Staging tables, ledger and log under ``root``."""
@@ -41,17 +55,23 @@ class StagingStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._generations: dict[str, str | None] = {}
 
     # -- catalog ---------------------------------------------------------------------------
     def _marker_dir(self, name: str) -> str:
         return f"{self.root}/_catalog/{name}"
 
     def _generation(self, name: str) -> str | None:
+        if name in self._generations:
+            return self._generations[name]
         path = self._Path(self._marker_dir(name))
-        if not self._fs.exists(path):
-            return None
-        names = sorted(str(s.getPath().getName()) for s in self._fs.listStatus(path))
-        return names[-1] if names else None
+        gen = None
+        if self._fs.exists(path):
+            names = sorted(str(s.getPath().getName()) for s in self._fs.listStatus(path))
+            gen = names[-1] if names else None
+        if gen is not None:
+            self._generations[name] = gen
+        return gen
 
     def _new_generation(self, name: str) -> str:
         current = self._generation(name)
@@ -59,6 +79,7 @@ class StagingStore:
         gen = f"{seq:08d}-{uuid.uuid4().hex[:8]}"
         self._fs.mkdirs(self._Path(f"{self.root}/staging/{name}/{gen}"))
         self._fs.create(self._Path(f"{self._marker_dir(name)}/{gen}")).close()
+        self._generations[name] = gen
         return gen
 
     def _path(self, name: str) -> str:
@@ -84,7 +105,7 @@ class StagingStore:
                 self.reset(spec)
             elif not self.exists(spec):
                 self._new_generation(spec.table)
-        for name in (LEDGER, LOAD_LOG):
+        for name in (LEDGER, LOAD_LOG, FILE_REPORTS):
             if self._generation(name) is None:
                 self._new_generation(name)
 
@@ -130,6 +151,17 @@ class StagingStore:
         if "/_incoming/" in path or "/_rewrite/" in path:
             self._fs.delete(self._Path(path), True)
 
+    # -- validation reports of file versions ----------------------------------------------
+    def file_reports(self) -> DataFrame:
+        """Validation reports of file versions already checked: a version's bytes never change."""
+        return self.spark.read.schema(FILE_REPORT_SCHEMA).parquet(self._path(FILE_REPORTS))
+
+    def append_file_reports(self, rows: DataFrame) -> None:
+        """Record reports of versions not recorded yet."""
+        key = ["table_name", "file_name", "checksum"]
+        new = rows.select(*FILE_REPORT_SCHEMA.fieldNames()).join(self.file_reports().select(*key), key, "left_anti")
+        new.write.mode("append").parquet(self._path(FILE_REPORTS))
+
     # -- ledger and log -------------------------------------------------------------------
     def ledger(self) -> DataFrame:
         return self.spark.read.schema(specs.LEDGER_SCHEMA).parquet(self._path(LEDGER))
