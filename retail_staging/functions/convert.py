@@ -54,7 +54,8 @@ def _judge(text: SparkColumn, value: SparkColumn, syntax_ok: SparkColumn,
         if column.kind == specs.LONG:
             in_range = value.isNotNull() & value.between(F.lit(LONG_MIN), F.lit(LONG_MAX))
         else:
-            bound = F.lit(10 ** (column.arg - 2)).cast("decimal(38,0)")
+            # Same scale as the value, so the comparison does not round the value first.
+            bound = F.lit(10 ** (column.arg - 2)).cast("decimal(38,2)")
             in_range = value.isNotNull() & (F.abs(value) < bound)
         reason = (
             F.when(text.isNull(), F.lit(None).cast("string"))
