@@ -27,9 +27,6 @@ NUMBER_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?$"
 # The shape of a yyyy-MM-dd date; the calendar check is done by try_to_date.
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-LONG_MIN = -(2**63)
-LONG_MAX = 2**63 - 1
-
 
 def null_tokens(col: SparkColumn, tokens: tuple[str, ...] = specs.NULL_TOKENS) -> SparkColumn:
     """Map the exact null tokens to NULL; any other text is kept byte for byte."""
@@ -39,7 +36,12 @@ def null_tokens(col: SparkColumn, tokens: tuple[str, ...] = specs.NULL_TOKENS) -
 def _parse(col: SparkColumn, column: Column) -> tuple[SparkColumn, SparkColumn]:
     """``(value, syntax_ok)`` for a null-normalized text column: the parse before range checks."""
     if column.kind == specs.LONG:
-        return col.try_cast("decimal(38,0)"), col.rlike(NUMBER_PATTERN)
+        # Plain integers cast straight to bigint (NULL beyond 64 bits); only a value with a
+        # fraction goes through decimal(38,0), which rounds half away from zero.
+        value = F.when(~col.contains("."), col.try_cast("bigint")).otherwise(
+            col.try_cast("decimal(38,0)").try_cast("bigint")
+        )
+        return value, col.rlike(NUMBER_PATTERN)
     if column.kind == specs.DECIMAL:
         return col.try_cast("decimal(38,2)"), col.rlike(NUMBER_PATTERN)
     if column.kind == specs.DATE:
@@ -52,7 +54,7 @@ def _judge(text: SparkColumn, value: SparkColumn, syntax_ok: SparkColumn,
     """``(typed, reason)`` from the parse columns of one field."""
     if column.kind in (specs.LONG, specs.DECIMAL):
         if column.kind == specs.LONG:
-            in_range = value.isNotNull() & value.between(F.lit(LONG_MIN), F.lit(LONG_MAX))
+            in_range = value.isNotNull()
         else:
             # Same scale as the value, so the comparison does not round the value first.
             bound = F.lit(10 ** (column.arg - 2)).cast("decimal(38,2)")
