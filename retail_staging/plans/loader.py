@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,9 @@ RESULT_COLUMNS = [
     "run_start_ts", "load_time",
 ]
 
+# Table loads prepared at the same time in one run.
+MAX_CONCURRENT_LOADS = 4
+
 RESULT_SCHEMA = (
     "table_name string, file_id bigint, file_name string, checksum string, file_size bigint, "
     "modified_ts timestamp_ntz, status string, rows_parsed bigint, rows_loaded bigint, "
@@ -66,18 +71,31 @@ def staged_rows(stage: Stage, spec: TableSpec, files: DataFrame, files_count: in
     return check_records(named, spec, keep=["file_id", "file_name", "checksum", "stg_row_number"])
 
 
-def copy_into(store: StagingStore, stage: Stage, spec: TableSpec, clock=None, *, run_start=None,
-              load_time=None, use_ledger: bool = True, raise_on_failure: bool = True,
-              on_published: Callable[[TableSpec], None] | None = None) -> DataFrame:
-    """Append the pending staged files of ``spec`` to its staging table in one load.
+@dataclass
+class PreparedLoad:
+    """A table load checked and staged in a scratch folder, not yet published."""
 
-    Returns one row per file tried (see ``RESULT_COLUMNS``); none when nothing
-    is pending.  ``clock`` is the load time ``T`` (default: now); it fixes the
-    stage, ``stg_load_ts`` and the ledger times.  ``on_published`` is called
-    after the rows are published and before the ledger is written.
+    spec: TableSpec
+    per_file: DataFrame
+    staged: DataFrame | None
+    incoming: str | None
+    failed: bool
+    clock: dt.datetime
+
+
+def _clock(value) -> dt.datetime:
+    return as_timestamp(value) if value is not None else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def prepare_load(store: StagingStore, stage: Stage, spec: TableSpec, clock=None, *, run_start=None,
+                 load_time=None, use_ledger: bool = True) -> PreparedLoad | None:
+    """Find the pending files of ``spec``, read, number, convert and check their records.
+
+    Writes only to new scratch folders, so loads of different tables can be
+    prepared concurrently.  Returns ``None`` when nothing is pending.
     """
     spark = store.spark
-    clock = as_timestamp(clock) if clock is not None else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    clock = _clock(clock)
     run_start = as_timestamp(run_start) if run_start is not None else clock
     load_time = as_timestamp(load_time) if load_time is not None else clock
     ledger = store.ledger() if use_ledger else spark.createDataFrame([], specs.LEDGER_SCHEMA)
@@ -91,9 +109,10 @@ def copy_into(store: StagingStore, stage: Stage, spec: TableSpec, clock=None, *,
     ).first()
     n_files = seen["n"]
     if n_files == 0:
-        return empty_results(store)
+        return None
 
     incoming = None
+    staged = None
     if seen["known"] == n_files and seen["bad"]:
         # Every pending version was checked before and one of them is bad: the load
         # fails again without reading any record.
@@ -122,21 +141,32 @@ def copy_into(store: StagingStore, stage: Stage, spec: TableSpec, clock=None, *,
     results_path = store.results_path()
     per_file.write.parquet(results_path)
     per_file = spark.read.parquet(results_path)
-    if incoming is not None:
+    failed = per_file.where(F.col("bad_rows") > 0).limit(1).count() > 0
+    return PreparedLoad(spec, per_file, staged, incoming, failed, clock)
+
+
+def finish_load(store: StagingStore, stage: Stage, prepared: PreparedLoad, *, raise_on_failure: bool = True,
+                on_published: Callable[[TableSpec], None] | None = None) -> DataFrame:
+    """Publish a prepared load (unless it failed), then record its ledger rows.
+
+    Appends to the table, the ledger and the report cache, so finish loads one
+    at a time.
+    """
+    spec = prepared.spec
+    per_file = prepared.per_file
+    if prepared.incoming is not None:
         store.append_file_reports(per_file.select(
             "table_name", "file_name", "checksum", "rows_parsed", "bad_rows",
             F.col("first_error_row").alias("first_bad_row"), F.col("first_error_column").alias("first_bad_column"),
             "first_bad_value", "first_bad_reason",
         ))
-    failed = per_file.where(F.col("bad_rows") > 0).limit(1).count() > 0
-    status = specs.LOAD_FAILED if failed else specs.LOADED
-
+    failed = prepared.failed
     if not failed:
-        rows = staged.select(
+        rows = prepared.staged.select(
             *spec.column_names,
             F.col("file_name").alias("stg_file_name"),
             "stg_row_number",
-            F.lit(clock).cast("timestamp_ntz").alias("stg_load_ts"),
+            F.lit(prepared.clock).cast("timestamp_ntz").alias("stg_load_ts"),
             "stg_file_key",
         )
         store.publish(spec, rows)
@@ -145,19 +175,45 @@ def copy_into(store: StagingStore, stage: Stage, spec: TableSpec, clock=None, *,
 
     out = per_file.select(
         "table_name", "file_id", "file_name", "checksum", "file_size", "modified_ts",
-        F.lit(status).alias("status"),
+        F.lit(specs.LOAD_FAILED if failed else specs.LOADED).alias("status"),
         "rows_parsed",
         (F.lit(0).cast("long") if failed else F.col("rows_parsed")).alias("rows_loaded"),
         "first_error_row", "first_error_column", "first_error_message", "run_start_ts", "load_time",
     )
     store.append_ledger(ledger_rows(out, stage.location))
-    if incoming is not None:
-        store.discard(incoming)
+    if prepared.incoming is not None:
+        store.discard(prepared.incoming)
     if failed and raise_on_failure:
         raise LoadFailed(spec, out, f"load of {spec.table} failed: a staged field cannot be converted")
     return out
 
 
+def copy_into(store: StagingStore, stage: Stage, spec: TableSpec, clock=None, *, run_start=None,
+              load_time=None, use_ledger: bool = True, raise_on_failure: bool = True,
+              on_published: Callable[[TableSpec], None] | None = None) -> DataFrame:
+    """Append the pending staged files of ``spec`` to its staging table in one load.
+
+    Returns one row per file tried (see ``RESULT_COLUMNS``); none when nothing
+    is pending.  ``clock`` is the load time ``T`` (default: now); it fixes the
+    stage, ``stg_load_ts`` and the ledger times.  ``on_published`` is called
+    after the rows are published and before the ledger is written.
+    """
+    prepared = prepare_load(store, stage, spec, clock, run_start=run_start, load_time=load_time,
+                            use_ledger=use_ledger)
+    if prepared is None:
+        return empty_results(store)
+    return finish_load(store, stage, prepared, raise_on_failure=raise_on_failure, on_published=on_published)
+
+
+def prepare_many(store: StagingStore, stage: Stage, tables, clock, **kwargs) -> list[PreparedLoad | None]:
+    """Prepare the loads of several tables concurrently (one Spark job stream per table)."""
+    tables = list(tables)
+    if len(tables) <= 1:
+        return [prepare_load(store, stage, s, clock, **kwargs) for s in tables]
+    with ThreadPoolExecutor(max_workers=min(len(tables), MAX_CONCURRENT_LOADS)) as pool:
+        return list(pool.map(lambda s: prepare_load(store, stage, s, clock, **kwargs), tables))
+
+
 def ledger_rows(results: DataFrame, stage_location: str) -> DataFrame:
     """Ledger rows for load results."""
     return results.select(

@@ -24,7 +24,7 @@ from retail_staging.operators.lineage import rank_by_line
 from retail_staging.operators.pending import pending_files
 from retail_staging.operators.typed import normalize_nulls, project_typed
 from retail_staging.plans import generate, generate_checks, monitoring, quality, snapshots, stage_reports
-from retail_staging.plans.loader import LoadFailed, copy_into, validated_table
+from retail_staging.plans.loader import LoadFailed, copy_into, finish_load, prepare_many, validated_table
 from retail_staging.plans.pipeline import load_all, run_rows, scheduled_runs, slot_after, slot_not_before
 from retail_staging.plans.store import StagingStore
 from retail_staging.session import new_workspace
@@ -242,11 +242,9 @@ def initial_load_and_count(spark: SparkSession, folder: str) -> DataFrame:
     stage = stage_of(spark, folder)
     clock = stage_clock(stage)
     store = fresh_store(spark, "initial")
-    for spec in TABLES:
-        try:
-            copy_into(store, stage, spec, clock)
-        except LoadFailed:
-            continue
+    for prepared in prepare_many(store, stage, TABLES, clock):
+        if prepared is not None:
+            finish_load(store, stage, prepared, raise_on_failure=False)
     return monitoring.staging_row_counts({s.table: store.read_table(s) for s in TABLES})
 
 
