@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from retail_staging import specs
 from retail_staging.operators.typed import bad_fields, check_records, file_report
 from retail_staging.sources.stage import Stage, TableStage, current_versions, table_of_file
+from retail_staging.session import sized_join
 from retail_staging.specs import TABLES, TableSpec
 
 
@@ -177,7 +178,7 @@ def late_order_arrivals(stage: TableStage, clock=None, threshold_days: int = 7)
     text = F.when(~F.col("order_date").isin(*specs.NULL_TOKENS), F.col("order_date"))
     date = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, specs.DATE_PATTERN))
     recs = raw.select("file_id", date.alias("_d"))
-    joined = recs.join(F.broadcast(files.select("file_id", "modified_ts")), "file_id")
+    joined = sized_join(recs, files.select("file_id", "modified_ts"), ["file_id"])
     lateness = F.datediff(F.to_date("modified_ts"), F.col("_d"))
     per = joined.withColumn("_late", lateness).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("records"),

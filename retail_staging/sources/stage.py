@@ -28,6 +28,9 @@ from retail_staging.specs import TABLES, TableSpec
 
 VERSION_COLUMNS = ["file_id", "file_name", "file_size", "modified_ts", "checksum"]
 
+# Up to this many file versions are pushed into a record scan as an IN filter.
+PUSHED_IDS_MAX = 10_000
+
 # Files above this size are identified by size and time instead of a content digest.
 MAX_DIGEST_BYTES = (1 << 31) - 1
 
@@ -113,8 +116,14 @@ class TableStage(Stage):
 
     def records(self, spec: TableSpec, files: DataFrame, files_count: int | None = None) -> DataFrame:
         raw = self.raw(spec).select("file_id", "line_no", *spec.column_names)
-        chosen = sized_join(raw, files.select("file_id").distinct(), ["file_id"], "left_semi",
-                            small_rows=files_count)
+        ids = files.select("file_id").distinct()
+        count = ids.count() if files_count is None else files_count
+        if count <= PUSHED_IDS_MAX:
+            # A short id list goes into the scan itself, so Parquet statistics skip
+            # row groups of other file versions.
+            wanted = [r.file_id for r in ids.collect()]
+            raw = raw.where(F.col("file_id").isin(wanted))
+        chosen = sized_join(raw, ids, ["file_id"], "left_semi", small_rows=count)
         return rank_by_line(chosen).select("file_id", "stg_row_number", *spec.column_names)
 
     def record_counts(self, spec: TableSpec) -> DataFrame:
