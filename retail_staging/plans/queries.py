@@ -14,6 +14,7 @@ in the stage, so results are reproducible.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -306,10 +307,15 @@ def staging_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- checks on the staged data -----------------------------------------------------------------
 def staged_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
-    """The staging tables each load would build at the stage clock (empty when it fails)."""
+    """The staging tables each load would build at the stage clock (empty when it fails).
+
+    The tables are independent, so they are built concurrently.
+    """
     stage = stage_of(spark, folder)
     clock = stage_clock(stage)
-    return {n: validated_table(stage, specs.spec_for(n), clock) for n in names}
+    with ThreadPoolExecutor(max_workers=min(len(names), 4)) as pool:
+        built = pool.map(lambda n: validated_table(stage, specs.spec_for(n), clock), names)
+        return dict(zip(names, built))
 
 
 def check_price_bands(spark: SparkSession, folder: str) -> DataFrame:
