@@ -49,7 +49,7 @@ def _parse(col: SparkColumn, column: Column) -> tuple[SparkColumn, SparkColumn]:
     return col, F.lit(True)
 
 
-def _judge(text: SparkColumn, value: SparkColumn, syntax_ok: SparkColumn,
+def _classify(text: SparkColumn, value: SparkColumn, syntax_ok: SparkColumn,
            column: Column) -> tuple[SparkColumn, SparkColumn]:
     """``(typed, reason)`` from the parse columns of one field."""
     if column.kind in (specs.LONG, specs.DECIMAL):
@@ -84,11 +84,11 @@ def convert(col: SparkColumn, column: Column) -> tuple[SparkColumn, SparkColumn]
     whole tables use :func:`convert_frame`, which parses each field once.
     """
     value, syntax_ok = _parse(col, column)
-    return _judge(col, value, syntax_ok, column)
+    return _classify(col, value, syntax_ok, column)
 
 
 def convert_frame(df, spec: TableSpec, keep: list[str]):
-    """Null-normalize, parse and judge every field of ``spec`` in stacked projections.
+    """Null-normalize, parse and classify every field of ``spec`` in stacked projections.
 
     Returns ``df`` with the ``keep`` columns, the raw text as ``_raw_<name>``,
     the typed value as ``<name>`` and the reason code as ``_why_<name>``.  Each
@@ -106,12 +106,12 @@ def convert_frame(df, spec: TableSpec, keep: list[str]):
         parsed += [value.alias(f"_val_{column.name}"), syntax_ok.alias(f"_ok_{column.name}")]
     step2 = step1.select(*[F.col(c) for c in keep], *[F.col(f"_raw_{n}") for n in names],
                          *[F.col(f"_txt_{n}") for n in names], *parsed)
-    judged = []
+    classified = []
     for column in spec.columns:
         n = column.name
-        typed, reason = _judge(F.col(f"_txt_{n}"), F.col(f"_val_{n}"), F.col(f"_ok_{n}"), column)
-        judged += [typed.alias(n), reason.alias(f"_why_{n}")]
-    return step2.select(*[F.col(c) for c in keep], *[F.col(f"_raw_{n}") for n in names], *judged)
+        typed, reason = _classify(F.col(f"_txt_{n}"), F.col(f"_val_{n}"), F.col(f"_ok_{n}"), column)
+        classified += [typed.alias(n), reason.alias(f"_why_{n}")]
+    return step2.select(*[F.col(c) for c in keep], *[F.col(f"_raw_{n}") for n in names], *classified)
 
 
 def typed_columns(spec: TableSpec, prefix: str = "") -> list[tuple[str, SparkColumn, SparkColumn]]:
