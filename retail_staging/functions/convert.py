@@ -114,19 +114,6 @@ def convert_frame(df, spec: TableSpec, keep: list[str]):
     return step2.select(*[F.col(c) for c in keep], *[F.col(f"_raw_{n}") for n in names], *classified)
 
 
-def typed_columns(spec: TableSpec, prefix: str = "") -> list[tuple[str, SparkColumn, SparkColumn]]:
-    """``(name, typed, reason)`` for every column of ``spec``.
-
-    The staged text is read from ``prefix + name`` and null tokens are applied
-    first.
-    """
-    out = []
-    for column in spec.columns:
-        raw = null_tokens(F.col(prefix + column.name))
-        typed, reason = convert(raw, column)
-        out.append((column.name, typed, reason))
-    return out
-
 
 def first_bad_column(spec: TableSpec, reasons: list[SparkColumn]) -> SparkColumn:
     """Name of the leftmost bad column of a record, NULL when none is bad."""

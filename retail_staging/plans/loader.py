@@ -228,15 +228,6 @@ def ledger_rows(results: DataFrame, stage_location: str) -> DataFrame:
     )
 
 
-def load_table(store: StagingStore, stage: Stage, spec: TableSpec, clock=None) -> DataFrame:
-    """Load the current staged files of ``spec`` into its staging table; return the table.
-
-    Raises :class:`LoadFailed` when a field is bad; the table then gets no rows.
-    """
-    store.create([spec])
-    copy_into(store, stage, spec, clock)
-    return store.read_table(spec)
-
 
 def validated_table(stage: Stage, spec: TableSpec, clock, spark=None) -> DataFrame:
     """The rows a load of ``spec`` at ``clock`` would stage into an empty table, without writing.

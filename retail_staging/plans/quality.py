@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_staging import specs
-from retail_staging.specs import TableSpec
 
 # Price bands by category: (categories, lowest, highest); other categories use DEFAULT_BAND.
 PRICE_BANDS = (((1, 2), 800, 5000), ((3, 5), 300, 2000), ((6, 7), 150, 1500))
@@ -213,7 +212,3 @@ def duplicate_staged_keys(tables: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
-
-
-def staging_table_spec(name: str) -> TableSpec:
-    return specs.spec_for(name)
