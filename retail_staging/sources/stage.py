@@ -17,6 +17,7 @@ Two kinds of stage share one interface:
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,19 +139,19 @@ class DirectoryStage(Stage):
         self.path = path.rstrip("/")
         self.location = self.path + "/"
         self.fmt = fmt
-
-    def versions(self) -> DataFrame:
-        """List the folder; the checksum is the MD5 digest of the bytes.
-
-        Content is read only to digest it; files too large for one binary value
-        use size and modification time instead.
-        """
-        base = (
-            self.spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "false")
-            .load(self.path)
+        self._digests: DataFrame | None = None
+        self._lock = threading.Lock()
+
+    def _listing(self) -> DataFrame:
+        """Paths, sizes and modification times; the binary source reads no content for these."""
+        return (
+            self.spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(self.path)
+            .select("path", "length", "modificationTime")
         )
-        name = F.element_at(F.split(F.col("path"), "/"), -1)
+
+    def _digest(self, paths: list[str]) -> DataFrame:
+        """MD5 digests of the given files; files too large for one binary value use size and time."""
+        base = self.spark.read.format("binaryFile").load(paths)
         small = base.where(F.col("length") <= MAX_DIGEST_BYTES).select(
             "path", "length", "modificationTime", F.md5("content").alias("checksum")
         )
@@ -159,8 +160,31 @@ class DirectoryStage(Stage):
             F.md5(F.concat_ws(":", F.col("length").cast("string"),
                               F.col("modificationTime").cast("string"))).alias("checksum"),
         )
-        listed = small.unionByName(large)
-        return listed.select(
+        return small.unionByName(large)
+
+    def versions(self) -> DataFrame:
+        """List the folder; the checksum is the MD5 digest of the bytes.
+
+        Each file version (path, size, modification time) is digested once per
+        stage object: later listings reuse the digests and read only new files.
+        """
+        from retail_staging.session import materialize
+
+        key = ["path", "length", "modificationTime"]
+        with self._lock:
+            listed = materialize(self._listing())
+            unknown = listed if self._digests is None else listed.join(self._digests.select(*key), key, "left_anti")
+            paths = [r.path for r in unknown.select("path").collect()]
+            if paths:
+                fresh = self._digest(paths)
+                merged = fresh if self._digests is None else self._digests.unionByName(fresh)
+                self._digests = materialize(merged.dropDuplicates(key))
+            digests = self._digests
+        if digests is None:
+            return self.spark.createDataFrame([], specs.STAGE_FILES_SCHEMA)
+        current = listed.join(digests, key)
+        name = F.element_at(F.split(F.col("path"), "/"), -1)
+        return current.select(
             F.xxhash64("path", "checksum").alias("file_id"),
             name.alias("file_name"),
             F.col("length").alias("file_size"),
