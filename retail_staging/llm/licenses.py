@@ -63,7 +63,8 @@ def word_frequencies(docs: DataFrame) -> dict[bytes, int]:
         for batch in batches:
             for text in batch["text"]:
                 total.update(filter(known.__contains__, (text or "").encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()))
-        yield pd.DataFrame({"word": [w.decode() for w in total], "n": list(total.values())})
+        if total:
+            yield pd.DataFrame({"word": [w.decode() for w in total], "n": list(total.values())})
 
     counts = docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
     return {row["word"].encode(): row["n"] for row in counts}

@@ -32,8 +32,8 @@ HEX = re.compile("[0-9a-f]{32,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 DIGIT = re.compile("[0-9]")
 
-#: Characters read before a candidate, of it, and in all.
-BEFORE, INSIDE, WIDTH = 24, 48, 80
+#: Characters read before a candidate, of it, after it, and in all.
+BEFORE, INSIDE, AFTER, WIDTH = 24, 48, 8, 80
 #: Character classes: each printable ASCII character, and one for all others.
 CLASSES = 96
 FILTERS, REACH = 24, 5
@@ -67,7 +67,7 @@ def window(text: str, start: int, end: int) -> str:
     """The characters the network reads: some before, the candidate's first ones, and what follows."""
     before = text[max(0, start - BEFORE) : start].rjust(BEFORE)
     inside = text[start : min(end, start + INSIDE)]
-    return (before + inside + text[end : end + WIDTH]).ljust(WIDTH)[:WIDTH]
+    return (before + inside + text[end : end + AFTER]).ljust(WIDTH)
 
 
 def codes(windows: list[str]) -> np.ndarray:
@@ -158,7 +158,8 @@ def labelled_findings(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, find
                         start = ASSIGN.match(text, start).start(2)
                     rows.append((window(text, start, end), 1))
                 rows += [(window(text, *span), 0) for span in others]
-            yield pd.DataFrame(rows, columns=["window", "label"])
+            if rows:
+                yield pd.DataFrame(rows, columns=["window", "label"])
 
     found = drawn.mapInPandas(label, "window string, label int").dropDuplicates()
     each = [found.where(F.col("label") == k).orderBy(F.xxhash64("window"), "window").limit(findings // 2) for k in (0, 1)]
