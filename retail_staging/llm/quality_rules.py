@@ -37,8 +37,8 @@ MEASURES = {
     "duplicate_lines_per_word": "n_dup_lines / n_words",
     "words": "n_words",
 }
-#: Thresholds tried per measure: quantiles of the labelled documents.
-CUTS = 32
+#: Thresholds tried per measure: these quantiles of the labelled documents, closer at the ends, where low quality lies.
+QUANTILES = [k / 200 for k in (1, 2, 4, 6, 8, *range(10, 200, 10), 192, 194, 196, 198, 199)]
 #: Labelled documents used for learning; above it, a sample by hashed id.
 MAX_LABELS = 500_000
 MAX_RULES = 8
@@ -211,8 +211,7 @@ def learn_rules(statistics: DataFrame, labels: DataFrame) -> list[Rule]:
     total = rows.count()
     if total > MAX_LABELS:
         rows = rows.where(F.pmod("draw", F.lit(1 << 20)) < int(MAX_LABELS / total * (1 << 20)))
-    points = [k / CUTS for k in range(1, CUTS)] + [0.999]
-    quantiles = rows.agg(*[F.percentile_approx(name, points, 10_000).alias(name) for name in MEASURES]).first()
+    quantiles = rows.agg(*[F.percentile_approx(name, QUANTILES, 10_000).alias(name) for name in MEASURES]).first()
     cuts = {name: sorted(set(quantiles[name] or [])) for name in MEASURES}
     cuts = {name: own for name, own in cuts.items() if own}
     rules: list[Rule] = []
