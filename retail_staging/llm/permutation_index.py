@@ -30,7 +30,7 @@ PIVOTS = 256
 #: Nearest pivots kept of each vector's order.
 PREFIX = 128
 #: Part of a shard compared exactly, and the least number.
-RERANKED, LEAST_RERANKED = 0.15, 400
+RERANKED, LEAST_RERANKED = 0.1, 400
 SHARD_ROWS = 8192
 QUERY_ROWS = 4096
 
@@ -53,18 +53,16 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
                  k: int, prefix: int = PREFIX, share: float = RERANKED) -> list[tuple[int, int, float]]:
     """The ``k`` nearest found in one shard for each query, as (query_id, vec_id, score)."""
     prefix = min(prefix, len(pivots))
-    orders = pivot_orders(vectors, pivots, prefix)
-    by_pivot = np.argsort(orders.ravel(), kind="stable")
-    ends = np.searchsorted(orders.ravel()[by_pivot], np.arange(len(pivots) + 1))
-    members, places = by_pivot // prefix, (by_pivot % prefix).astype(np.int32)
+    # the file of a pivot: for each vector, how early the pivot stands in its order (0: not in its prefix)
+    files = np.zeros((len(pivots), len(ids)), np.int16)
+    files[pivot_orders(vectors, pivots, prefix), np.arange(len(ids))[:, None]] = prefix - np.arange(prefix)
     reranked = min(len(ids), max(LEAST_RERANKED, k + 1, math.ceil(share * len(ids))))
     found = []
     for query_id, query, order in zip(query_ids, queries, pivot_orders(queries, pivots, prefix)):
-        # a pivot both orders hold lowers their footrule distance by twice (prefix - the later place)
-        agreed = np.zeros(len(ids), np.int32)
+        # a pivot that both orders hold lowers their footrule distance by twice the lesser of the two values
+        agreed = np.zeros(len(ids), np.int16)
         for place, pivot in enumerate(order):
-            posted = slice(ends[pivot], ends[pivot + 1])
-            agreed[members[posted]] += prefix - np.maximum(places[posted], place)
+            agreed += np.minimum(files[pivot], np.int16(prefix - place))
         best = np.argpartition(-agreed, reranked - 1)[:reranked]
         best = best[ids[best] != query_id]
         scores = vectors[best] @ query
