@@ -44,7 +44,7 @@ MAX_LABELS = 500_000
 MAX_RULES = 8
 MAX_CONDITIONS = 3
 #: Share of truly low-quality documents among those a rule covers, on the pruning third.
-MIN_PRECISION = 0.95
+MIN_PRECISION = 0.98
 #: Documents of the pruning third that a rule has to cover.
 MIN_COVER = 5
 
