@@ -31,7 +31,7 @@ END_TOKEN = 2
 #: Pieces packed together in one task.
 GROUP_ROWS = 20_000
 #: Entries of a worker's table of known words.
-MAX_WORDS = 600_000
+MAX_WORDS = 200_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 

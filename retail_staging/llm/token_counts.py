@@ -30,7 +30,7 @@ from retail_staging.llm.common import map_slices
 MARK = "▁"
 RUN = re.compile(f"\n|{MARK}*[^{MARK}\n]+|{MARK}+")
 CHUNK_CHARS = 1 << 16
-MAX_TRANSITIONS = 600_000
+MAX_TRANSITIONS = 400_000
 MAX_TOKENS = 4096
 
 
