@@ -23,9 +23,9 @@ from retail_staging import specs
 from retail_staging.specs import Column, TableSpec
 
 # A plain decimal number: optional sign, digits, optional point and digits.
-NUMBER_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 # The shape of a yyyy-MM-dd date; the calendar check is done by try_to_date.
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def null_tokens(col: SparkColumn, tokens: tuple[str, ...] = specs.NULL_TOKENS) -> SparkColumn:

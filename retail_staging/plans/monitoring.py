@@ -185,3 +185,20 @@ def staging_freshness(ledger: DataFrame, clock) -> DataFrame:
         "table_name", "last_success", "newest_file", lag.alias("lag_hours"),
         F.coalesce("failures_since", F.lit(0)).cast("long").alias("failures_since"),
     )
+
+
+def load_throughput(ledger: DataFrame, starts: DataFrame) -> DataFrame:
+    """Records and bytes per second of every successful table load.
+
+    A load lasts from the first start of one of its files to its last finish.  Without a known
+    start, or without a positive duration, it has no rates.
+    """
+    attempt = ["table_name", "file_name", "checksum", "run_start_ts"]
+    began = starts.groupBy(*attempt).agg(F.min("started_ts").alias("started_ts"))
+    loads = ledger.where(F.col("status") == specs.LOADED).join(began, attempt, "left").groupBy("table_name", "run_start_ts").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("row_count").alias("records"), F.sum("file_size").alias("bytes"),
+        ((F.unix_micros(F.max("load_time").cast("timestamp")) - F.unix_micros(F.min("started_ts").cast("timestamp"))) / 1e6).alias("seconds"),
+    )
+    return loads.withColumns({
+        f"{what}_per_s": F.when(F.col("seconds") > 0, F.col(what) / F.col("seconds")) for what in ("records", "bytes")
+    })

@@ -305,6 +305,17 @@ def staging_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.staging_freshness(ledger, clock)
 
 
+def load_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table load, how many records and bytes per second it took in."""
+    return monitoring.load_throughput(ledger_of(spark, folder), spark.read.parquet(f"{folder}/load_starts.parquet"))
+
+
+def stage_arrival_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per staging table, the longest stretch without a new file version and the silence since the last one."""
+    stage = stage_of(spark, folder)
+    return stage_reports.stage_arrival_gaps(stage.versions(), stage_clock(stage))
+
+
 # -- checks on the staged data -----------------------------------------------------------------
 def staged_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
     """The staging tables each load would build at the stage clock (empty when it fails).
@@ -495,15 +506,19 @@ def check_generator_invariants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- streaming -----------------------------------------------------------------------------------
-def stream_stage_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the stage's file versions and report each file name once, on first appearance."""
+def stream_arrivals(spark: SparkSession, folder: str, workspace: str) -> DataFrame:
+    """Stream the file versions of ``folder`` into ``workspace`` and return each file name's first one."""
     from retail_staging.streaming import stream
 
-    workspace = new_workspace(spark, "arrivals")
-    notices = stream.read_notices(spark, folder, "stage_files.parquet")
+    notices = stream.read_notices(spark, f"{folder}/stage_files.parquet")
     query = stream.stream_stage_arrivals(spark, notices, f"{workspace}/arrivals", f"{workspace}/checkpoint")
     query.awaitTermination()
-    arrivals = spark.read.parquet(f"{workspace}/arrivals")
+    return spark.read.parquet(f"{workspace}/arrivals")
+
+
+def stream_stage_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stage's file versions and report each file name once, on first appearance."""
+    arrivals = stream_arrivals(spark, folder, new_workspace(spark, "arrivals"))
     versions = stage_of(spark, folder).versions().groupBy("file_name").agg(F.count(F.lit(1)).alias("versions"))
     return arrivals.join(versions, "file_name", "left").select(
         "file_name", "file_id", "modified_ts", F.coalesce("versions", F.lit(0)).cast("long").alias("versions")
@@ -517,7 +532,7 @@ def stream_load_staging(spark: SparkSession, folder: str) -> DataFrame:
     stage = stage_of(spark, folder)
     history = ledger_of(spark, folder)
     store = fresh_store(spark, "stream-load", history)
-    notices = stream.read_notices(spark, folder, "stage_files.parquet")
+    notices = stream.read_notices(spark, f"{folder}/stage_files.parquet")
     query = stream.stream_load(spark, notices, stage, store, f"{store.root}/_checkpoint")
     query.awaitTermination()
     return stream.streamed_totals(store, history)

@@ -45,7 +45,7 @@ def merge_snapshot(spark: SparkSession, path: str, updates: DataFrame, key: str,
     staged = f"{path.rstrip('/')}_merge/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy("_bucket").parquet(staged)
     (
-        spark.read.parquet(staged).write.mode("overwrite")
+        spark.read.schema(merged.schema).parquet(staged).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path)
     )
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.schema(merged.schema).parquet(path).select(*columns)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_staging import specs
@@ -195,3 +195,21 @@ def late_order_arrivals(stage: TableStage, clock=None, threshold_days: int = 7)
         F.col("max_lateness").cast("int").alias("max_lateness"),
         F.coalesce("future", F.lit(0)).cast("long").alias("future"),
     )
+
+
+def stage_arrival_gaps(versions: DataFrame, clock) -> DataFrame:
+    """Per staging table: its longest gap between arrivals up to ``clock``, and the silence since the last one."""
+    micros = F.unix_micros(F.col("modified_ts").cast("timestamp"))
+    seen = versions.where(F.col("modified_ts") <= F.lit(clock)).select(table_of_file(F.col("file_name")).alias("name"), "modified_ts")
+    following = F.lead("modified_ts").over(Window.partitionBy("name").orderBy("modified_ts"))
+    gaps = seen.where("name is not null").select(
+        "name", "modified_ts", F.coalesce(following, F.lit(clock).cast("timestamp_ntz")).alias("until"), micros.alias("from_us"))
+    length = F.unix_micros(F.col("until").cast("timestamp")) - F.col("from_us")
+    longest = F.max_by(F.struct("modified_ts", "until", length.alias("us")), F.struct(length, -F.col("from_us")))
+    end = F.unix_micros(F.lit(clock).cast("timestamp_ntz").cast("timestamp"))
+    found = gaps.groupBy("name").agg(
+        F.count(F.lit(1)).alias("versions"), longest.alias("gap"), ((end - F.max("from_us")) / 3.6e9).alias("silent_hours"))
+    tables = versions.sparkSession.createDataFrame([(t.name, t.table) for t in specs.TABLES], "name string, table_name string")
+    return tables.join(found, "name", "left").select(
+        "table_name", F.coalesce("versions", F.lit(0)).cast("long").alias("versions"), F.col("gap.modified_ts").alias("gap_start"),
+        F.col("gap.until").alias("gap_end"), (F.col("gap.us") / 3.6e9).alias("gap_hours"), "silent_hours")

@@ -169,12 +169,13 @@ class DirectoryStage(Stage):
         stage object: later listings reuse the digests and read only new files.
         """
         from retail_staging.session import materialize
+        from retail_staging.sources.csv_io import literal_path
 
         key = ["path", "length", "modificationTime"]
         with self._lock:
             listed = materialize(self._listing())
             unknown = listed if self._digests is None else listed.join(self._digests.select(*key), key, "left_anti")
-            paths = [r.path for r in unknown.select("path").collect()]
+            paths = [literal_path(r.path) for r in unknown.select("path").collect()]
             if paths:
                 fresh = self._digest(paths)
                 merged = fresh if self._digests is None else self._digests.unionByName(fresh)
@@ -193,14 +194,14 @@ class DirectoryStage(Stage):
         )
 
     def records(self, spec: TableSpec, files: DataFrame, files_count: int | None = None) -> DataFrame:
-        from retail_staging.sources.csv_io import read_csv
+        from retail_staging.sources.csv_io import literal_path, read_csv
 
         names = [r.file_name for r in files.select("file_name").distinct().collect()]
         if not names:
             return self.spark.createDataFrame(
                 [], "file_id bigint, stg_row_number bigint, " + ", ".join(f"`{c}` string" for c in spec.column_names)
             )
-        paths = [f"{self.path}/{n}" for n in names]
+        paths = [literal_path(f"{self.path}/{n}") for n in names]
         rows = read_csv(self.spark, paths, spec, self.fmt, normalize=False)
         ids = files.select("file_id", F.col("file_name").alias("stg_file_name"))
         return sized_join(rows, ids, ["stg_file_name"], small_rows=len(names)).select(
