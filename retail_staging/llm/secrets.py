@@ -60,7 +60,19 @@ def scan(text: str | None) -> tuple[list[Span], list[tuple[int, int]]]:
         if end - start >= 32:
             spans += [(*m.span(), "hex") for m in HEX.finditer(text, start, end)]
     spans.sort(key=lambda s: (s[0], KINDS.index(s[2])))
-    return spans, [t for t in tokens if not any(s[0] < t[1] and t[0] < s[1] for s in spans)]
+    return spans, _outside(tokens, spans)
+
+
+def _outside(tokens: list[tuple[int, int]], spans: list[Span]) -> list[tuple[int, int]]:
+    """The tokens that no span overlaps; both are in order of their starts, so one pass over each is enough."""
+    free, reached, k = [], 0, 0
+    for start, end in tokens:
+        while k < len(spans) and spans[k][0] < end:
+            reached = max(reached, spans[k][1])
+            k += 1
+        if reached <= start:
+            free.append((start, end))
+    return free
 
 
 def window(text: str, start: int, end: int) -> str:

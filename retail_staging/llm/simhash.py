@@ -237,6 +237,25 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
 
 
 def keep_one(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its component; rows without a doc_id stay."""
-    dropped = near_duplicates(docs, words, distance).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One row of ``docs`` for each component, that with its smallest doc_id; rows without a doc_id stay.
+
+    Rows that share a doc_id are told apart by their fingerprints, so a repeated row goes and another text
+    under the same doc_id is judged by its own component.  Of a doc_id that leads several components one row stays.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    judged = stored(near_duplicates(docs, words, distance).where("doc_id is not null"), "simhash-judged")
+    shared = stored(judged.groupBy("doc_id").count().where("count > 1").select("doc_id"), "simhash-shared-ids")
+    dropped = judged.where("doc_id <> component_id").select("doc_id").unionByName(shared)
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*columns)
+    if shared.isEmpty():
+        return kept
+
+    @F.pandas_udf("string")
+    def digits(texts: pd.Series) -> pd.Series:
+        return pd.Series([f"{fingerprint(t, words) % (1 << BITS):016x}" for t in texts])
+
+    leaders = judged.where("doc_id = component_id").join(shared, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.min("fingerprint").alias("_leader"))
+    rows = docs.select(F.struct(*columns).alias("_row"), "doc_id", digits("text").alias("_print"))
+    first = rows.join(leaders, "doc_id").where("_print = _leader").groupBy("doc_id").agg(F.first("_row").alias("_row"))
+    return kept.unionByName(first.select("_row.*"))
