@@ -24,11 +24,11 @@ from retail_staging import specs
 from retail_staging.operators.lineage import rank_by_line
 from retail_staging.operators.pending import pending_files
 from retail_staging.operators.typed import normalize_nulls, project_typed
-from retail_staging.plans import generate, generate_checks, monitoring, quality, snapshots, stage_reports
+from retail_staging.plans import generate, generate_checks, monitoring, quality, snapshots, stage_reports, warehouse
 from retail_staging.plans.loader import LoadFailed, copy_into, finish_load, prepare_many, validated_table
 from retail_staging.plans.pipeline import load_all, run_rows, scheduled_runs, slot_after, slot_not_before
 from retail_staging.plans.store import StagingStore
-from retail_staging.session import new_workspace
+from retail_staging.session import materialize, new_workspace
 from retail_staging.sources import csv_io
 from retail_staging.sources.stage import TableStage, as_timestamp
 from retail_staging.specs import TABLES
@@ -102,6 +102,11 @@ def bad_value_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def bad_values_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table, month of arrival and reason, how many staged fields would make a load fail."""
+    return stage_reports.bad_values_by_reason(stage_of(spark, folder))
+
+
 def late_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     stage = stage_of(spark, folder)
     return stage_reports.late_order_arrivals(stage, stage_clock(stage))
@@ -360,6 +365,51 @@ def duplicate_staged_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_staged_keys(t)
 
 
+def latest_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
+    """The latest copy of every key of the staging tables ``names``, stored once for all who read it."""
+    staged = staged_tables(spark, folder, names)
+    return {name: materialize(quality.latest_copies(df, specs.spec_for(name).key)) for name, df in staged.items()}
+
+
+# -- warehouse and marts -----------------------------------------------------------------------
+def build_sales_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the dimensions and the sales facts of the warehouse core; return the facts."""
+    latest = latest_tables(spark, folder, [s.name for s in TABLES])
+    for name, dimension in warehouse.dimensions(latest).items():
+        warehouse.publish(dimension, warehouse.CORE, name)
+    return warehouse.publish(warehouse.sales_facts(latest), warehouse.CORE, "fact_sales")
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's periods of unchanged data."""
+    stage = stage_of(spark, folder)
+    return warehouse.publish(warehouse.customer_history(stage, stage_clock(stage)), warehouse.CORE, "customer_history")
+
+
+def monthly_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per month, region, category and channel."""
+    latest = latest_tables(spark, folder, [s.name for s in TABLES if s.name != "suppliers"])
+    return warehouse.publish(warehouse.monthly_sales(warehouse.sales_facts(latest), latest), warehouse.MARTS, "monthly_sales")
+
+
+def customer_value_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """What each customer bought and is worth."""
+    latest = latest_tables(spark, folder, ["products", "customers", "orders", "order_items"])
+    return warehouse.publish(warehouse.customer_value(latest), warehouse.MARTS, "customer_value")
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs that share orders, for bundles and recommendations."""
+    return warehouse.bought_together(latest_tables(spark, folder, ["order_items"])["order_items"])
+
+
+def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Days each product's stock lasts at the recent rate of sales."""
+    latest = latest_tables(spark, folder, ["products", "orders", "order_items"])
+    return warehouse.stock_cover(latest, stage_clock(stage_of(spark, folder)))
+
+
+# -- current rows ------------------------------------------------------------------------------
 def _current_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Merge the snapshot at the end of the recorded history, then the one at the stage clock."""
     spec = specs.spec_for(name)

@@ -170,6 +170,23 @@ def bad_value_report(stage: Stage, tables=TABLES) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def bad_values_by_reason(stage: Stage, tables=TABLES) -> DataFrame:
+    """Per table, month of arrival and reason: bad fields, the records and files that hold them, and all files.
+
+    Fields are counted per record, then per file, then per month, so nothing is counted as distinct in one group.
+    """
+    month = F.trunc("modified_ts", "month").alias("month")
+    versions = reduce(DataFrame.unionByName, [
+        _prefixed_versions(stage, spec).select("file_id", F.lit(spec.table).alias("table_name"), month) for spec in tables])
+    arrived = versions.groupBy("table_name", "month").agg(F.count("*").alias("files"))
+    per_record = bad_value_report(stage, tables).groupBy("table_name", "file_id", "stg_row_number", "reason").agg(F.count("*").alias("fields"))
+    per_file = per_record.groupBy("table_name", "file_id", "reason").agg(F.sum("fields").alias("fields"), F.count("*").alias("records"))
+    per_month = per_file.join(versions, ["table_name", "file_id"]).groupBy("table_name", "month", "reason").agg(
+        F.sum("fields").alias("bad_fields"), F.sum("records").alias("bad_records"), F.count("*").alias("bad_files"))
+    return per_month.join(arrived, ["table_name", "month"]).select(
+        "table_name", "month", "reason", "bad_fields", "bad_records", "bad_files", "files")
+
+
 def late_order_arrivals(stage: TableStage, clock=None, threshold_days: int = 7) -> DataFrame:
     """Per current orders file: records, dated records, late and future-dated ones."""
     spec = specs.ORDERS
