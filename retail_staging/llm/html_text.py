@@ -9,8 +9,8 @@ A page that marks its article needs no such evidence: its article stays whole, s
 passages quoted on two pages survive.  A page whose blocks are all on its neighbour is a copy of it and
 stays whole too.
 
-The order is cut into blocks of neighbouring pages, each with the page before and after it, so one host
-with a third of all pages is spread over many tasks.
+Only addresses are sorted.  A page's blocks move to another task only where they are compared, and no task
+holds a host, so one with a third of all pages is spread like any other.
 
 Defined results: a null or empty html has an empty text; pages without a URL form a host of their own;
 repeated rows are compared like any other; no pages give no rows.
@@ -26,6 +26,7 @@ from os.path import commonprefix
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType
 
 from retail_staging.llm.common import map_slices, stored
 
@@ -41,8 +42,6 @@ ARTICLE = {"article", "main"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Pages compared in one task.
-BLOCK_PAGES = 32
 
 
 class _Blocks(HTMLParser):
@@ -132,8 +131,9 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
 
 def _ordered(pages: DataFrame) -> DataFrame:
     """Number the pages densely by host and path: sorted ranges, each shifted by the rows of those before it."""
-    ranged = stored(pages.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-                    .withColumn("_at", F.monotonically_increasing_id()), "html-pages")
+    order = ["host", "path", "page_id", "_row"]
+    ranged = stored(pages.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("_at", F.monotonically_increasing_id()), "html-order")
     ranges = ranged.groupBy(F.shiftright("_at", 33).alias("_range")).count().collect()
     before, shifts = 0, []
     for r in sorted(ranges):
@@ -144,7 +144,34 @@ def _ordered(pages: DataFrame) -> DataFrame:
     return ranged.withColumn("_range", F.shiftright("_at", 33)).join(F.broadcast(shift), "_range").withColumn("_at", row).drop("_range", "_before")
 
 
-def main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFrame:
+@F.pandas_udf(IntegerType())
+def _common_length(paths: pd.Series, others: pd.Series) -> pd.Series:
+    return pd.Series([len(commonprefix(pair)) for pair in zip(paths, others)], dtype="int32")
+
+
+@F.pandas_udf(StringType())
+def _own_text(pages: pd.Series, neighbours: pd.Series) -> pd.Series:
+    """Each page's lines without those it shares with its neighbour; a page that shares all of them keeps them."""
+    texts = []
+    for lines, others in zip(pages, neighbours):
+        shared = set() if others is None else shared_lines(list(lines), list(others))
+        kept = [line for k, line in enumerate(lines) if k not in shared]
+        texts.append("\n\n".join(kept or lines))
+    return pd.Series(texts, dtype="object")
+
+
+def _nearest(pages: DataFrame) -> DataFrame:
+    """For each page without a marked article, the next page of its host in order whose path has more in common with its own."""
+    placed = _ordered(pages.select("_row", "host", "path", "page_id", "marked"))
+    beside = F.explode(F.array(F.col("_at") - 1, F.col("_at") + 1)).alias("_near_at")
+    others = placed.select(F.col("_at").alias("_near_at"), F.col("host").alias("_near_host"), F.col("path").alias("_near_path"),
+                           F.col("_row").alias("_near"))
+    pairs = placed.where("not marked").select("_row", "host", "path", beside).join(others, "_near_at").where("host = _near_host")
+    pairs = pairs.withColumn("_common", _common_length("path", "_near_path"))
+    return pairs.groupBy("_row").agg(F.max_by("_near", F.struct("_common", -F.col("_near_at"))).alias("_near"))
+
+
+def main_text(pages: DataFrame) -> DataFrame:
     """Per page: page_id, url, the main ``text`` and its length ``n_chars``."""
 
     def read(rows: pd.DataFrame) -> pd.DataFrame:
@@ -153,23 +180,11 @@ def main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFrame:
 
     plain = F.regexp_replace(F.coalesce("url", F.lit("")), "^[a-zA-Z]+://|[?#].*$", "")
     blocks = map_slices(pages.select("page_id", "url", "html"), read, "page_id long, url string, lines array<string>, marked boolean")
-    placed = _ordered(blocks.withColumns({"host": F.lower(F.substring_index(plain, "/", 1)), "path": plain}))
-    at = F.col("_at")
-    near = F.explode(F.array_distinct(F.transform(F.array(at - 1, at, at + 1), lambda k: F.floor(k / block_pages))))
-
-    def difference(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("_at", ignore_index=True)
-        lines, hosts, paths, out = rows["lines"], rows["host"], rows["path"], []
-        for k in rows.index[rows["_at"] // block_pages == rows["_block"]]:
-            kept = list(lines[k])
-            others = [j for j in (k - 1, k + 1) if 0 <= j < len(rows) and hosts[j] == hosts[k]]
-            if others and not rows["marked"][k]:
-                nearest = max(others, key=lambda j: len(commonprefix([paths[j], paths[k]])))
-                shared = shared_lines(kept, list(lines[nearest]))
-                if len(shared) < len(kept):
-                    kept = [line for j, line in enumerate(kept) if j not in shared]
-            out.append((rows["page_id"][k], rows["url"][k], "\n\n".join(kept)))
-        return pd.DataFrame(out, columns=["page_id", "url", "text"])
-
-    texts = placed.withColumn("_block", near).groupBy("_block").applyInPandas(difference, "page_id long, url string, text string")
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    held = stored(blocks.withColumns({
+        "host": F.lower(F.substring_index(plain, "/", 1)), "path": plain, "_row": F.monotonically_increasing_id()}), "html-pages")
+    articles = held.where("marked").select("page_id", "url", F.array_join("lines", "\n\n").alias("text"))
+    nearest = stored(_nearest(held), "html-nearest")  # a stored table has a known size: Spark broadcasts it only if it is small
+    neighbours = nearest.join(held.select(F.col("_row").alias("_near"), F.col("lines").alias("_near_lines")), "_near")
+    others = held.where("not marked").join(neighbours, "_row", "left").select(
+        "page_id", "url", _own_text("lines", "_near_lines").alias("text"))
+    return articles.unionByName(others).withColumn("n_chars", F.length("text").cast("long"))

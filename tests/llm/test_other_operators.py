@@ -115,7 +115,7 @@ def test_neighbouring_pages_lose_what_they_share(spark):
     rows = [(k, f"http://h/{k:03}", page(k)) for k in range(100)] + [
         (200, "http://alone/x", page(200)), (201, None, None), (202, "http://a/1?q", PAGE), (203, "http://a/2#t", PAGE), (204, "http://c/1", page(9)), (205, "http://c/2", page(9))]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
-    found = {r.page_id: r.text for r in html_text.main_text(pages, block_pages=8).collect()}
+    found = {r.page_id: r.text for r in html_text.main_text(pages).collect()}
     assert len(found) == len(rows)
     assert all(found[k] == f"Text number {k}" for k in range(100))
     assert found[200] == "Shop of things\n\nText number 200\n\nCall us now" and found[201] == ""
