@@ -38,6 +38,17 @@ def test_nearest_vectors(spark, monkeypatch):
     assert sorted(r.vec_id for r in few) == [1, 2]
 
 
+def test_full_shards_keep_nine_of_ten_neighbours():
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(4096, 64)) * np.exp(0.25 * rng.normal(size=(4096, 1)))
+    ids, asked = np.arange(4096), np.arange(200)
+    scores = vectors[asked] @ vectors.T
+    scores[asked, asked] = -np.inf
+    nearest = np.argsort(-scores, axis=1)[:, :20]
+    found = permutation_index.search_shard(ids, vectors, asked, vectors[asked], vectors[-permutation_index.PIVOTS:], 20)
+    assert len(found) == 4000 and sum(hit in nearest[query] for query, hit, _ in found) >= 3600
+
+
 def test_exponent_meets_its_limits():
     shares = [0.6, 0.3, 0.1]
     exponent = mixing.find_exponent(shares, max_repeats=2.0)
