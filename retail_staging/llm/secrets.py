@@ -118,14 +118,19 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def held_out(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes of the fifth of ``count`` findings that sets the threshold, and of those that train the network."""
+    order = np.random.default_rng(3).permutation(count)
+    return order[: count // 5], order[count // 5 :]
+
+
 def train(windows: list[str], labels: list[int], recall: float = RECALL, rounds: int = 12) -> Network | None:
     """Fit the network on four fifths of the findings; calibrate and set the threshold on the rest."""
     y = np.array(labels, float)
     if min(y.sum(), len(y) - y.sum()) < 10:
         return None
-    rng = np.random.default_rng(3)
-    order = rng.permutation(len(y))
-    held, fit = order[: len(y) // 5], order[len(y) // 5 :]
+    rng = np.random.default_rng(4)
+    held, fit = held_out(len(y))
     if len(set(y[held])) < 2:
         return None
     x = codes(windows)
@@ -151,7 +156,7 @@ def train(windows: list[str], labels: list[int], recall: float = RECALL, rounds:
         net.scale -= 0.1 * (error * raw).mean()
         net.shift -= 0.1 * error.mean()
     secret = np.sort(_sigmoid(net.scale * raw + net.shift)[truth == 1])
-    net.threshold = float(max(0.5, secret[int((1 - recall) * len(secret))]))
+    net.threshold = float(secret[int((1 - recall) * len(secret))])
     return net
 
 
