@@ -6,7 +6,9 @@ must hold one of the first words of a template in that order (prefix filter), en
 (length filter) and enough template words from its first shared one on (positional filter).  Few blocks pass, and
 those are compared in full, so the join finds every match.
 
-Blocks are lines; a long line is read in overlapping windows, each at least twice as long as a template.
+Blocks are lines; a long line is read in overlapping windows, each at least twice as long as a template.  Statements
+broken into lines are found by windows that slide over the words of the whole text, each twice as long as the template
+it is compared with: wider ones would join a statement to common words of the next lines, such as the German "mit".
 The templates are a fixed list, so what each task holds of them is bounded.
 
 Defined results: a null or empty text has no words, places or labels, and the score 0.
@@ -100,6 +102,19 @@ class Templates:
             if shared >= needed:
                 yield self.labels[template], shared / len(words)
 
+    def matches_across(self, words: list[bytes]) -> Iterator[tuple[str, float]]:
+        """Label and share of every template whose words stand together in ``words``, within twice its length."""
+        for at, word in enumerate(words):
+            for template, _ in self.posts.get(word, ()):
+                own, needed = set(self.words[template]), self.needed[template]
+                reach = 2 * len(own)
+                around = words[max(0, at - reach + 1) : at + reach]
+                if len(own.intersection(around)) < needed:
+                    continue
+                shared = max(len(own.intersection(around[k : k + reach])) for k in range(max(1, len(around) - reach + 1)))
+                if shared >= needed:
+                    yield self.labels[template], shared / len(own)
+
 
 def scan(text: str | None, templates: Templates) -> tuple:
     """n_words, n_base, first_word, last_word, base_labels, labels and score of one text."""
@@ -116,6 +131,9 @@ def scan(text: str | None, templates: Templates) -> tuple:
             at = joined.find(sought, at + 1)
     labels, score = set(base), float(bool(base))
     if not templates.posts.keys().isdisjoint(words):
+        for label, share in templates.matches_across(words):
+            labels.add(label)
+            score = max(score, share)
         for line in lines:
             if templates.posts.keys().isdisjoint(line):
                 continue
