@@ -1,8 +1,9 @@
 """Secret scans: patterns for known forms, and a character network for the rest.
 
-The patterns find assignments, access keys and long hex strings.  Every other long token that holds a digit is a
+The patterns find assignments, access keys and long hex strings.  Every other long token is a
 candidate: a small convolutional network in numpy reads it with the characters around it and
-judges whether it is a secret.  The network is trained on labelled findings; its threshold is the highest
+judges whether it is a secret.  One longer than the network's input is read in overlapping parts, and its highest
+score counts, so a key at the end of a path is seen.  The network is trained on labelled findings; its threshold is the highest
 that keeps the wanted recall on findings held out from training, on calibrated scores.
 
 Defined results: a null or empty text has no findings; without labelled findings of both kinds there is no
@@ -30,10 +31,11 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{32,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
-DIGIT = re.compile("[0-9]")
 
 #: Characters read before a candidate, of it, after it, and in all.
 BEFORE, INSIDE, AFTER, WIDTH = 24, 48, 8, 80
+#: Characters of each part of a longer candidate, few enough to lie within a key, and from one part to the next.
+PART, STEP = 24, 8
 #: Character classes: each printable ASCII character, and one for all others.
 CLASSES = 96
 FILTERS, REACH = 24, 5
@@ -75,13 +77,21 @@ def _outside(tokens: list[tuple[int, int]], spans: list[Span]) -> list[tuple[int
     return free
 
 
-def window(text: str, start: int, end: int) -> str:
-    """The characters the network reads: some before, the candidate's first ones, and what follows."""
+def window(text: str, start: int, end: int, skipped: int = 0, length: int = INSIDE) -> str:
+    """The characters the network reads: some before, ``length`` of the candidate after those skipped, and what follows."""
     before = text[max(0, start - BEFORE) : start].rjust(BEFORE)
-    inside = text[start : min(end, start + INSIDE)]
+    inside = text[start + skipped : min(end, start + skipped + length)]
     return (before + inside + text[end : end + AFTER]).ljust(WIDTH)
 
 
+def windows_over(text: str, start: int, end: int) -> list[str]:
+    """Windows that together hold the whole candidate: its beginning and, if it is longer, overlapping parts."""
+    first, last = window(text, start, end), end - start - PART
+    if end - start <= INSIDE:
+        return [first]
+    return [first, *(window(text, start, end, skipped, PART) for skipped in (*range(0, last, STEP), last))]
+
+
 def codes(windows: list[str]) -> np.ndarray:
     points = np.array([list(map(ord, w)) for w in windows], np.int64).reshape(-1, WIDTH) - 32
     return np.where((points >= 0) & (points < CLASSES - 1), points, CLASSES - 1)
@@ -186,10 +196,11 @@ def labelled_findings(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, find
 def find_secrets(text: str | None, network: Network | None) -> list[Span]:
     """All findings in one text, in order."""
     spans, tokens = scan(text)
-    candidates = [t for t in tokens if DIGIT.search(text, *t)] if network and tokens else []
-    if candidates:
-        scores = network.scores([window(text, *c) for c in candidates])
-        spans += [(*c, "network") for c, score in zip(candidates, scores) if score >= network.threshold]
+    if network and tokens:
+        parts = [windows_over(text, *token) for token in tokens]
+        firsts = np.cumsum([0, *map(len, parts[:-1])])
+        scores = np.maximum.reduceat(network.scores([w for part in parts for w in part]), firsts)
+        spans += [(*token, "network") for token, score in zip(tokens, scores) if score >= network.threshold]
         spans.sort(key=lambda s: (s[0], KINDS.index(s[2])))
     return spans
 
