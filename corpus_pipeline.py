@@ -30,7 +30,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mixture uses them."""
-    return mixing.mix(docs).select("row.*")
+    return mixing.mix(docs, packing.count_tokens(tokenizer_file("word_bpe_49k.json"))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

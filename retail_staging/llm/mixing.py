@@ -62,7 +62,7 @@ def find_exponent(shares: list[float], max_repeats: float = MAX_REPEATS, target_
 
 
 def count_words(text: str = "text") -> Column:
-    """Words between white space, as a stand-in for tokens."""
+    """Words between white space: a rough measure where no tokenizer is at hand."""
     trimmed = F.trim(F.coalesce(F.col(text), F.lit("")))
     return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, "\\s+"))).cast("long")
 
@@ -71,6 +71,7 @@ def mix(docs: DataFrame, tokens: Column | None = None, max_repeats: float = MAX_
         target_entropy: float | None = None, seed: int = 11) -> DataFrame:
     """Each use of a document: its row as ``row``, its ``pass`` over the source and its ``place`` in the mixture.
 
+    ``tokens`` counts a row's tokens; without it, words are counted, which puts languages without spaces far too low.
     Sorting by ``place`` (0 to 1) gives a stream that has the target weights everywhere.
     """
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))

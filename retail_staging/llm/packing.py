@@ -20,7 +20,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -78,6 +78,19 @@ def word_ids(vocabulary: str) -> WordIds:
     return WordIds(vocabulary)
 
 
+def count_tokens(tokenizer_file: str, text: str = "text") -> Column:
+    """Tokens of each text, without the end token."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        vocabulary = file.read()
+
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        table = word_ids(vocabulary)
+        return pd.Series([len(table.ids(t)) // 4 for t in texts], dtype="i8")
+
+    return count(text)
+
+
 def pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_TOKENS, end: int = END_TOKEN) -> DataFrame:
     """Cut each document's ids, ended by ``end``, into pieces of at most ``length``."""
     with open(tokenizer_file, encoding="utf-8") as file:

@@ -47,7 +47,8 @@ def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The training mixture: every use of a document, its pass over the source and its place."""
-    mixed = mixing.mix(table(spark, folder, "documents").select("doc_id", "source", "text"))
+    docs = table(spark, folder, "documents").select("doc_id", "source", "text")
+    mixed = mixing.mix(docs, packing.count_tokens(tokenizer_file("word_bpe_49k.json")))
     return mixed.select("row.doc_id", "row.source", "pass", "place")
 
 

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retail_staging.llm import html_text, mixing, permutation_index, warc
+import corpus_pipeline
+from retail_staging.llm import html_text, mixing, permutation_index, queries, warc
 
 
 def test_nearest_vectors(spark, monkeypatch):
@@ -75,6 +76,17 @@ def test_mixture_uses_every_document_and_meets_the_weights(spark, documents):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_sources_without_spaces_weigh_as_much_as_their_tokens(spark, documents, tmp_path):
+    spaced = [(k, "river stone paper green " * 5, "spaced") for k in range(3000)]
+    joined = [(k, "river,stone,paper,green," * 5, "joined") for k in range(3000, 6000)]
+    docs = documents(*spaced, *joined)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for mixed in (queries.mix_document_sources(spark, str(tmp_path)), corpus_pipeline.mix_sources(spark, docs, str(tmp_path))):
+        used = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+        tokens = {"spaced": 3000 * 21, "joined": 3000 * 40}
+        assert used["joined"] == 3000 and abs(used["spaced"] / 3000 - tokens["joined"] / tokens["spaced"]) < 0.1
+
+
 @pytest.mark.parametrize("least", [0, 3])
 def test_archive_round_trip(spark, tmp_path, least):
     rows = [(1, "http://a/é", "ab"), (2, "http://b", "<p>long page</p>"), (5, None, "<p>long page</p>"), (3, "x\r\ny", None), (4, "", ""), (7, "u", "ab"),
