@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retail_staging.session import new_workspace
 
@@ -37,3 +38,21 @@ def map_slices(df: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame],
                 yield function(batch.iloc[start : start + SLICE_ROWS])
 
     return df.mapInPandas(run, schema)
+
+
+def fixed_point(vectors: DataFrame, scale: float, offset: int = 0) -> DataFrame:
+    """vec_id and ``vector``: every component as the long floor(scale * component) + offset.
+
+    Left out are vectors that are null, empty or hold null or non-finite components, and those of another length than
+    most.  Components beyond 2^40 after scaling count as 2^40.
+    """
+    bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    rows = vectors.where(F.col("embedding").isNotNull() & (F.size("embedding") > 0) & ~bad)
+    usual = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    most = float(1 << 40)
+
+    def whole(x):
+        return F.floor(F.greatest(F.least(x.cast("double") * F.lit(float(scale)), F.lit(most)), F.lit(-most))).cast("long") + F.lit(offset)
+
+    return rows.where(F.size("embedding") == (usual["size"] if usual else 0)).select(
+        "vec_id", F.transform("embedding", whole).alias("vector"))

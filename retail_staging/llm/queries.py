@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_staging.llm import (html_text, licenses, mixing, packing, permutation_index, quality_rules, secrets, simhash,
+from retail_staging.llm import (exact_search, html_text, licenses, mixing, packing, permutation_index, quality_rules, secrets, simhash,
                                 token_counts, warc)
 from retail_staging.llm.common import table
 from retail_staging.session import new_workspace
@@ -72,3 +72,9 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return html_text.main_text(table(spark, folder, "pages"))
+
+
+def best_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 embeddings with the largest inner product for every hundredth one, found exactly."""
+    vectors = table(spark, folder, "embeddings")
+    return exact_search.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), 10)
