@@ -5,10 +5,11 @@ One load of table ``X`` at clock ``T``:
 1. find the pending files of ``X`` (current at ``T``, not loaded before);
 2. read their records, number them within each file, convert every field to
    its staging type and flag bad fields, writing the result once to a scratch
-   folder;
-3. count rows and bad rows per file from that folder;
-4. if no field is bad, publish the rows to the staging table, replacing rows
-   of the same files left by an interrupted earlier attempt;
+   folder with one partition per file and counting bad records on the way;
+3. count the rows per file from the file footers of that folder; only when a
+   record is bad, read the bad ones to find each file's first error;
+4. if no field is bad, publish the rows by moving the partitions into the
+   staging table, replacing rows of the same files left by an interrupted earlier attempt;
 5. append one ledger row per file, only after the rows are published;
 6. on any bad field publish nothing, record every file as ``LOAD_FAILED`` and
    raise :class:`LoadFailed`.
@@ -17,11 +18,12 @@ One load of table ``X`` at clock ``T``:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,23 +83,27 @@ class PreparedLoad:
     incoming: str | None
     failed: bool
     clock: dt.datetime
+    load_time: dt.datetime | None  # None: when the load finishes
 
 
-def _clock(value) -> dt.datetime:
-    return as_timestamp(value) if value is not None else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+def now() -> dt.datetime:
+    """The time now, in UTC without a zone, as all times are stored."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 def prepare_load(store: StagingStore, stage: Stage, spec: TableSpec, clock=None, *, run_start=None,
-                 load_time=None, use_ledger: bool = True) -> PreparedLoad | None:
+                 load_time=None, timed: bool = False, use_ledger: bool = True) -> PreparedLoad | None:
     """Find the pending files of ``spec``, read, number, convert and check their records.
 
     Writes only to new scratch folders, so loads of different tables can be
-    prepared concurrently.  Returns ``None`` when nothing is pending.
+    prepared concurrently.  Returns ``None`` when nothing is pending.  The ledger's finish
+    time is ``load_time``, by default the clock; with ``timed``, or without a clock, it is the real one.
     """
     spark = store.spark
-    clock = _clock(clock)
+    timed = timed or clock is None
+    clock = as_timestamp(clock) if clock is not None else now()
     run_start = as_timestamp(run_start) if run_start is not None else clock
-    load_time = as_timestamp(load_time) if load_time is not None else clock
+    load_time = as_timestamp(load_time) if load_time is not None else None if timed else clock
     ledger = store.ledger() if use_ledger else spark.createDataFrame([], specs.LEDGER_SCHEMA)
 
     files = materialize(pending_files(stage.versions(), ledger, clock, [spec]))
@@ -120,10 +126,11 @@ def prepare_load(store: StagingStore, stage: Stage, spec: TableSpec, clock=None,
                             small_rows=n_files).drop("file_name", "checksum")
     else:
         incoming = store.incoming_path()
-        checked = staged_rows(stage, spec, files, n_files)
-        checked.withColumn("stg_file_key", F.xxhash64("file_name", "checksum")).write.parquet(incoming)
-        staged = spark.read.parquet(incoming)
-        report = file_report(staged)
+        try:
+            staged, report = _stage_rows(stage, spec, files, n_files, incoming, clock)
+        except BaseException:
+            store.discard(incoming)
+            raise
 
     per_file = sized_join(files, report, ["file_id"], "left", small_rows=n_files).select(
         F.lit(spec.ledger_name).alias("table_name"),
@@ -136,13 +143,33 @@ def prepare_load(store: StagingStore, stage: Stage, spec: TableSpec, clock=None,
         error_message(F.col("file_name"), F.col("first_bad_row"), F.col("first_bad_column"),
                       F.col("first_bad_value"), F.col("first_bad_reason")).alias("first_error_message"),
         F.lit(run_start).cast("timestamp_ntz").alias("run_start_ts"),
-        F.lit(load_time).cast("timestamp_ntz").alias("load_time"),
     )
     results_path = store.results_path()
     per_file.write.parquet(results_path)
     per_file = spark.read.parquet(results_path)
     failed = per_file.where(F.col("bad_rows") > 0).limit(1).count() > 0
-    return PreparedLoad(spec, per_file, staged, incoming, failed, clock)
+    return PreparedLoad(spec, per_file, staged, incoming, failed, clock, load_time)
+
+
+def _stage_rows(stage: Stage, spec: TableSpec, files: DataFrame, n_files: int, incoming: str,
+                clock: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Write the checked records of ``files`` to ``incoming``; return them and a report per file.
+
+    The folder has the layout of the staging table, so that it can be moved there.
+    """
+    bad = Observation()
+    rows = staged_rows(stage, spec, files, n_files).withColumns({
+        "stg_file_name": F.col("file_name"),
+        "stg_load_ts": F.lit(clock).cast("timestamp_ntz"),
+        "stg_file_key": F.xxhash64("file_name", "checksum"),
+    }).drop("file_name", "checksum").observe(bad, F.count_if("_bad").alias("records"))
+    rows.write.partitionBy("stg_file_key").parquet(incoming)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(incoming)
+    keys = files.select("file_id", F.xxhash64("file_name", "checksum").alias("stg_file_key"))
+    counts = staged.groupBy("stg_file_key").agg(F.count(F.lit(1)).alias("rows_parsed"))
+    report = sized_join(keys, counts, ["stg_file_key"], small_rows=n_files).drop("stg_file_key")
+    empty = staged.limit(0) if not bad.get["records"] else staged.where("_bad")
+    return staged, report.join(file_report(empty).drop("rows_parsed"), "file_id", "left")
 
 
 def finish_load(store: StagingStore, stage: Stage, prepared: PreparedLoad, *, raise_on_failure: bool = True,
@@ -162,14 +189,7 @@ def finish_load(store: StagingStore, stage: Stage, prepared: PreparedLoad, *, ra
         ))
     failed = prepared.failed
     if not failed:
-        rows = prepared.staged.select(
-            *spec.column_names,
-            F.col("file_name").alias("stg_file_name"),
-            "stg_row_number",
-            F.lit(prepared.clock).cast("timestamp_ntz").alias("stg_load_ts"),
-            "stg_file_key",
-        )
-        store.publish(spec, rows)
+        store.publish(spec, prepared.staged, prepared.incoming)
         if on_published is not None:
             on_published(spec)
 
@@ -178,7 +198,8 @@ def finish_load(store: StagingStore, stage: Stage, prepared: PreparedLoad, *, ra
         F.lit(specs.LOAD_FAILED if failed else specs.LOADED).alias("status"),
         "rows_parsed",
         (F.lit(0).cast("long") if failed else F.col("rows_parsed")).alias("rows_loaded"),
-        "first_error_row", "first_error_column", "first_error_message", "run_start_ts", "load_time",
+        "first_error_row", "first_error_column", "first_error_message", "run_start_ts",
+        F.lit(prepared.load_time or now()).cast("timestamp_ntz").alias("load_time"),
     )
     store.append_ledger(ledger_rows(out, stage.location))
     if prepared.incoming is not None:
@@ -189,7 +210,7 @@ def finish_load(store: StagingStore, stage: Stage, prepared: PreparedLoad, *, ra
 
 
 def copy_into(store: StagingStore, stage: Stage, spec: TableSpec, clock=None, *, run_start=None,
-              load_time=None, use_ledger: bool = True, raise_on_failure: bool = True,
+              load_time=None, timed: bool = False, use_ledger: bool = True, raise_on_failure: bool = True,
               on_published: Callable[[TableSpec], None] | None = None) -> DataFrame:
     """Append the pending staged files of ``spec`` to its staging table in one load.
 
@@ -199,19 +220,54 @@ def copy_into(store: StagingStore, stage: Stage, spec: TableSpec, clock=None, *,
     after the rows are published and before the ledger is written.
     """
     prepared = prepare_load(store, stage, spec, clock, run_start=run_start, load_time=load_time,
-                            use_ledger=use_ledger)
+                            timed=timed, use_ledger=use_ledger)
     if prepared is None:
         return empty_results(store)
     return finish_load(store, stage, prepared, raise_on_failure=raise_on_failure, on_published=on_published)
 
 
-def prepare_many(store: StagingStore, stage: Stage, tables, clock, **kwargs) -> list[PreparedLoad | None]:
-    """Prepare the loads of several tables concurrently (one Spark job stream per table)."""
+def prepare_many(store: StagingStore, stage: Stage, tables, clock, stop_at_failure: bool = False,
+                 **kwargs) -> list[PreparedLoad | None]:
+    """Prepare the loads of several tables concurrently (one Spark job stream per table).
+
+    With ``stop_at_failure`` the first table, in order, that cannot load ends the list: jobs of
+    later tables are cancelled, and what they staged is removed.
+    """
     tables = list(tables)
-    if len(tables) <= 1:
-        return [prepare_load(store, stage, s, clock, **kwargs) for s in tables]
-    with ThreadPoolExecutor(max_workers=min(len(tables), MAX_CONCURRENT_LOADS)) as pool:
-        return list(pool.map(lambda s: prepare_load(store, stage, s, clock, **kwargs), tables))
+    context = store.spark.sparkContext
+    tags = [f"load-{uuid.uuid4().hex}" for _ in tables]
+
+    def prepare(spec: TableSpec, tag: str) -> PreparedLoad | None:
+        context.addJobTag(tag)
+        try:
+            return prepare_load(store, stage, spec, clock, **kwargs)
+        finally:
+            context.removeJobTag(tag)
+
+    def stop(later: list[tuple[Future, str]]) -> None:
+        for future, tag in later:
+            future.cancel()
+        for future, tag in later:
+            while not future.done():
+                # again and again, since a load runs several jobs
+                context.cancelJobsWithTag(tag)
+                wait([future], timeout=0.2)
+            if not future.cancelled() and not future.exception() and future.result() and future.result().incoming:
+                store.discard(future.result().incoming)
+
+    prepared = []
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tables), MAX_CONCURRENT_LOADS))) as pool:
+        loads = [(pool.submit(prepare, spec, tag), tag) for spec, tag in zip(tables, tags)]
+        for place, (future, _) in enumerate(loads):
+            try:
+                prepared.append(future.result())
+            except BaseException:
+                stop(loads[place + 1:])
+                raise
+            if stop_at_failure and prepared[-1] is not None and prepared[-1].failed:
+                stop(loads[place + 1:])
+                break
+    return prepared
 
 
 def ledger_rows(results: DataFrame, stage_location: str) -> DataFrame:

@@ -74,6 +74,24 @@ def append_load_log(store, history: DataFrame) -> DataFrame:
     return rows
 
 
+def complete_load_log(store, first, last) -> None:
+    """Log what runs from ``first`` to ``last`` put in the ledger but, being stopped, not in the log.
+
+    A log row names no file, so equal rows of a run are told apart by their number.
+    """
+    said = {"table_name": "table_name", "stage_location": "stage_path", "row_count": "rows_loaded", "row_parsed": "rows_parsed",
+            "status": "status", "first_error_message": "error_message", "run_start_ts": "load_start_ts"}
+    ledger = store.ledger().where(F.col("run_start_ts").between(F.lit(first), F.lit(last)))
+    log = store.load_log().where(F.col("load_start_ts").between(F.lit(first), F.lit(last))).select(
+        *[F.col(there).alias(here) for here, there in said.items()], "log_id")
+    nth = {"_said": F.xxhash64(*said)}
+    ledger = ledger.withColumns(nth).withColumn("_nth", F.row_number().over(Window.partitionBy("_said").orderBy("file_name", "checksum")))
+    log = log.withColumns(nth).withColumn("_nth", F.row_number().over(Window.partitionBy("_said").orderBy("log_id")))
+    missing = materialize(ledger.join(log.select("_said", "_nth"), ["_said", "_nth"], "left_anti").drop("_said", "_nth"))
+    if missing.count():
+        append_load_log(store, missing)
+
+
 def _last_load(log: DataFrame) -> DataFrame:
     return log.groupBy("table_name").agg(
         F.max("load_end_ts").alias("ultima_carga"),

@@ -234,6 +234,36 @@ def scheduled_load_runs(spark: SparkSession, folder: str) -> DataFrame:
     return runs.select("run_ts", "table_name", "file_name", "checksum", "status", "rows_parsed", "rows_loaded")
 
 
+def live_load_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the load every 30 minutes after the recorded history, driven by the stage's times; one row per run."""
+    from retail_staging.streaming import schedule, stream
+
+    stage = stage_of(spark, folder)
+    history = ledger_of(spark, folder)
+    store = fresh_store(spark, "live", history)
+    last_run_start = history.agg(F.max("run_start_ts")).first()[0]
+    end = slot_not_before(stage_clock(stage))
+    first = slot_after(as_timestamp(last_run_start)) if last_run_start else end
+    times = stream.read_notices(spark, f"{folder}/stage_files.parquet").select(F.col("modified_ts").alias("at"))
+    schedule.scheduled_loads(spark, times, stage, store, f"{store.root}/_checkpoint", first, trigger=None, timed=False).awaitTermination()
+    schedule.run_due(store, stage, first, end)
+    return store.load_runs()
+
+
+def query_staging_by_name(spark: SparkSession, folder: str, first: dt.datetime = dt.datetime(2025, 1, 1),
+                          second: dt.datetime | None = None) -> DataFrame:
+    """Name the empty staging tables, load twice, and ask the named tables and the last-load view what they hold."""
+    stage = stage_of(spark, folder)
+    store = fresh_store(spark, "named")
+    store.create_names()
+    for clock in (first, second or stage_clock(stage)):
+        load_all(store, stage, clock, raise_on_failure=False)
+    held = monitoring.staging_row_counts({s.ledger_name: spark.table(f"staging.{s.table}") for s in TABLES})
+    view = spark.table("staging.vw_ultima_carga")
+    return held.withColumnRenamed("tabela", "table_name").join(view, "table_name", "left").select(
+        "table_name", "linhas", "total_linhas_carregadas_execucao", "ultimo_status")
+
+
 def reset_staging_table(spark: SparkSession, folder: str) -> DataFrame:
     """Reset stg_customers (table and its history), then load it again from the stage."""
     stage = stage_of(spark, folder)
@@ -420,10 +450,9 @@ def _current_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
     exists = False
     for when in (as_timestamp(earlier), clock):
         snap = snapshots.snapshot(validated_table(stage, spec, when), spec.key, spec.column_names)
-        snapshots.merge_snapshot(spark, path, snap, spec.key, exists=exists)
+        current = snapshots.merge_snapshot(spark, path, snap, spec.key, exists=exists)
         exists = True
-    cols = spec.column_names + ["stg_file_name", "stg_row_number", "copies"]
-    return spark.read.parquet(path).select(*cols)
+    return current
 
 
 def current_orders_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ Everything lives under one root folder on a shared file system:
 * ``<root>/staging/load_ledger/<generation>/`` — one row per load attempt of
   one file into one table; a file counts as loaded only by a ``LOADED`` row.
 * ``<root>/staging/stg_load_log/<generation>/`` — the load log.
+* ``<root>/staging/load_runs/<generation>/`` — one row per scheduled run.
 * ``<root>/dw_core/`` and ``<root>/dw_marts/`` — the other two schemas.
 
 Resetting a table starts a new, empty generation and points the table at it by
@@ -27,10 +28,21 @@ from pyspark.sql import types as T
 from retail_staging import specs
 from retail_staging.specs import TableSpec
 
-SCHEMAS = ("staging", "dw_core", "dw_marts")
+STAGING = "staging"
+SCHEMAS = (STAGING, "dw_core", "dw_marts")
 LEDGER = "load_ledger"
 LOAD_LOG = "stg_load_log"
+LOAD_RUNS = "load_runs"
 FILE_REPORTS = "_file_reports"
+#: Same columns as :func:`monitoring.last_load_by_table`.
+LAST_LOAD_VIEW = f"""
+CREATE VIEW IF NOT EXISTS {STAGING}.vw_ultima_carga AS
+SELECT table_name, max(load_end_ts) AS ultima_carga,
+       CAST(sum(rows_loaded) AS BIGINT) AS total_linhas_carregadas_execucao, max(status) AS ultimo_status
+FROM {STAGING}.{LOAD_LOG}
+GROUP BY table_name
+ORDER BY ultima_carga DESC, table_name
+"""
 LEDGER_KEY = ["table_name", "file_name", "checksum", "run_start_ts"]
 
 FILE_REPORT_SCHEMA = T.StructType([
@@ -56,6 +68,7 @@ class StagingStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._generations: dict[str, str | None] = {}
+        self._named: set[str] = set()
 
     # -- catalog ---------------------------------------------------------------------------
     def _marker_dir(self, name: str) -> str:
@@ -105,7 +118,7 @@ class StagingStore:
                 self.reset(spec)
             elif not self.exists(spec):
                 self._new_generation(spec.table)
-        for name in (LEDGER, LOAD_LOG, FILE_REPORTS):
+        for name in (LEDGER, LOAD_LOG, LOAD_RUNS, FILE_REPORTS):
             if self._generation(name) is None:
                 self._new_generation(name)
 
@@ -120,6 +133,7 @@ class StagingStore:
         )
         self._fs.delete(self._Path(kept_path), True)
         self._new_generation(spec.table)
+        self._relocate(spec.table)
 
     # -- staging tables ---------------------------------------------------------------------
     def table_path(self, spec: TableSpec) -> str:
@@ -131,14 +145,23 @@ class StagingStore:
         df = self.spark.read.schema(schema).parquet(self.table_path(spec))
         return df.select(*spec.staging_schema().fieldNames())
 
-    def publish(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Write rows (staging columns plus ``stg_file_key``), replacing those of the same files."""
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("stg_file_key")
-            .parquet(self.table_path(spec))
-        )
+    def publish(self, spec: TableSpec, rows: DataFrame, folder: str) -> None:
+        """Add ``rows`` (at least the staging columns and ``stg_file_key``), which lie in ``folder``, to the table.
+
+        The folder has one partition per file, and each is moved into the table.  If an interrupted
+        load left rows of one of the files, all are written again in place of those.
+        """
+        table = self.table_path(spec)
+        parts = [s.getPath().getName() for s in self._fs.listStatus(self._Path(folder)) if s.isDirectory()]
+        if any(self._fs.exists(self._Path(f"{table}/{part}")) for part in parts):
+            columns = [*spec.staging_schema().fieldNames(), "stg_file_key"]
+            rows.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "stg_file_key").parquet(table)
+        else:
+            for part in parts:
+                if not self._fs.rename(self._Path(f"{folder}/{part}"), self._Path(f"{table}/{part}")):
+                    raise OSError(f"cannot move {folder}/{part} to {table}")
+        self._refresh(spec.table)
 
     def results_path(self) -> str:
         return f"{self.root}/staging/_results/{uuid.uuid4().hex}"
@@ -173,6 +196,14 @@ class StagingStore:
         )
         new.write.mode("append").parquet(self._path(LEDGER))
 
+    def append_runs(self, rows: DataFrame) -> None:
+        """Record scheduled runs: all of them or, if the write stops, none, since they are one file."""
+        rows.select(*specs.LOAD_RUN_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self._path(LOAD_RUNS))
+
+    def load_runs(self) -> DataFrame:
+        """One row per scheduled run."""
+        return self.spark.read.schema(specs.LOAD_RUN_SCHEMA).parquet(self._path(LOAD_RUNS))
+
     def seed_ledger(self, rows: DataFrame) -> None:
         """Start the ledger from earlier load history."""
         rows.select(*specs.LEDGER_SCHEMA.fieldNames()).write.mode("append").parquet(self._path(LEDGER))
@@ -182,10 +213,35 @@ class StagingStore:
 
     def append_log(self, rows: DataFrame) -> None:
         rows.select(*specs.LOAD_LOG_SCHEMA.fieldNames()).write.mode("append").parquet(self._path(LOAD_LOG))
+        self._refresh(LOAD_LOG)
 
-    def register_views(self, tables=specs.TABLES) -> None:
-        """Register the staging tables, ledger and log as temporary views."""
-        for spec in tables:
-            self.read_table(spec).createOrReplaceTempView(spec.table)
-        self.ledger().createOrReplaceTempView(LEDGER)
-        self.load_log().createOrReplaceTempView(LOAD_LOG)
+    # -- names in the catalog --------------------------------------------------------------
+    def create_names(self, tables=specs.TABLES) -> None:
+        """Name the staging tables and the load log in the catalog, and define the last-load view over the log.
+
+        Creates the schemas, ``staging.stg_<table>``, ``staging.stg_load_log`` and ``staging.vw_ultima_carga`` where they are
+        missing, and points existing tables at this store.  Later loads show under the same names.  A
+        session that has read a table sees another session's loads after ``REFRESH TABLE``.
+        """
+        self.create(tables)
+        for schema in SCHEMAS:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{self.root}/{schema}'")
+        schemas = {spec.table: spec.staging_schema() for spec in tables} | {LOAD_LOG: specs.LOAD_LOG_SCHEMA}
+        for name, schema in schemas.items():
+            columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+            # Partition folders are only the store's layout: the table has no partition column.
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {STAGING}.{name} ({columns}) USING parquet "
+                           f"OPTIONS (recursiveFileLookup 'true') LOCATION '{self._path(name)}'")
+            self._named.add(name)
+            self._relocate(name)
+        self.spark.sql(LAST_LOAD_VIEW)
+
+    def _relocate(self, name: str) -> None:
+        if name in self._named:
+            self.spark.sql(f"ALTER TABLE {STAGING}.{name} SET LOCATION '{self._path(name)}'")
+            self._refresh(name)
+
+    def _refresh(self, name: str) -> None:
+        """Let the session see files added to a named table."""
+        if name in self._named:
+            self.spark.catalog.refreshTable(f"{STAGING}.{name}")

@@ -189,7 +189,8 @@ class DirectoryStage(Stage):
             F.xxhash64("path", "checksum").alias("file_id"),
             name.alias("file_name"),
             F.col("length").alias("file_size"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_ts"),
+            # in UTC like all stored times, whatever zone the session shows
+            F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("modified_ts"),
             "checksum",
         )
 

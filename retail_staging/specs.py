@@ -240,6 +240,17 @@ LOAD_LOG_SCHEMA = T.StructType(
     ]
 )
 
+LOAD_RUN_SCHEMA = T.StructType(
+    [
+        T.StructField("run_ts", T.TimestampNTZType(), True),
+        T.StructField("arrived", T.LongType(), True),
+        T.StructField("files_tried", T.LongType(), True),
+        T.StructField("files_loaded", T.LongType(), True),
+        T.StructField("rows_loaded", T.LongType(), True),
+        T.StructField("failed_table", T.StringType(), True),
+    ]
+)
+
 STAGE_FILES_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType(), True),
