@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -471,8 +470,7 @@ def export_staging_csv(spark: SparkSession, folder: str) -> DataFrame:
     export = f"{new_workspace(spark, 'export')}/export"
     written = csv_io.write_csv(table, export, spec.file_name, columns=spec.column_names,
                                order_by=["stg_file_name", "stg_row_number"])
-    paths = [f"{export}/{name}" for name in written]
-    return reduce(DataFrame.unionByName, [csv_io.read_text_lines(spark, p) for p in paths])
+    return csv_io.read_export(spark, export, written)
 
 
 # -- synthetic data ----------------------------------------------------------------------------

@@ -18,13 +18,14 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_staging import specs
 from retail_staging.operators.lineage import rank_by_line
-from retail_staging.session import sized_join
+from retail_staging.session import materialize, sized_join
 from retail_staging.specs import TABLES, TableSpec
 
 VERSION_COLUMNS = ["file_id", "file_name", "file_size", "modified_ts", "checksum"]
@@ -32,8 +33,11 @@ VERSION_COLUMNS = ["file_id", "file_name", "file_size", "modified_ts", "checksum
 # Up to this many file versions are pushed into a record scan as an IN filter.
 PUSHED_IDS_MAX = 10_000
 
-# Files above this size are identified by size and time instead of a content digest.
-MAX_DIGEST_BYTES = (1 << 31) - 1
+# Files above this size are digested line by line, so that no task holds a whole file.
+MAX_DIGEST_BYTES = 128 << 20
+
+# Plain files above this size are read by many tasks.
+SPLIT_BYTES = 256 << 20
 
 
 def table_of_file(name: Column) -> Column:
@@ -150,17 +154,21 @@ class DirectoryStage(Stage):
         )
 
     def _digest(self, paths: list[str]) -> DataFrame:
-        """MD5 digests of the given files; files too large for one binary value use size and time."""
+        """Digests of the given files: MD5 of the bytes or, for large files, of their numbered lines."""
+        from retail_staging.sources.csv_io import line_digests, literal_path
+
         base = self.spark.read.format("binaryFile").load(paths)
-        small = base.where(F.col("length") <= MAX_DIGEST_BYTES).select(
-            "path", "length", "modificationTime", F.md5("content").alias("checksum")
-        )
-        large = base.where(F.col("length") > MAX_DIGEST_BYTES).select(
-            "path", "length", "modificationTime",
-            F.md5(F.concat_ws(":", F.col("length").cast("string"),
-                              F.col("modificationTime").cast("string"))).alias("checksum"),
-        )
-        return small.unionByName(large)
+        key = ["path", "length", "modificationTime"]
+        digests = base.where(F.col("length") <= MAX_DIGEST_BYTES).select(*key, F.md5("content").alias("checksum"))
+        large = materialize(base.where(F.col("length") > MAX_DIGEST_BYTES).select(*key))
+        names = [literal_path(r.path) for r in large.select("path").collect()]
+        if names:
+            # only the name, since the two sources write the rest of a path in different ways
+            name = F.element_at(F.split("path", "/"), -1).alias("file_name")
+            lines = line_digests(self.spark, names)
+            whole = F.md5(F.concat_ws(":", F.col("length").cast("string"), "digest"))
+            digests = digests.unionByName(large.withColumn("file_name", name).join(lines, "file_name").select(*key, whole.alias("checksum")))
+        return digests
 
     def versions(self) -> DataFrame:
         """List the folder; the checksum is the MD5 digest of the bytes.
@@ -168,7 +176,6 @@ class DirectoryStage(Stage):
         Each file version (path, size, modification time) is digested once per
         stage object: later listings reuse the digests and read only new files.
         """
-        from retail_staging.session import materialize
         from retail_staging.sources.csv_io import literal_path
 
         key = ["path", "length", "modificationTime"]
@@ -196,14 +203,20 @@ class DirectoryStage(Stage):
 
     def records(self, spec: TableSpec, files: DataFrame, files_count: int | None = None) -> DataFrame:
         from retail_staging.sources.csv_io import literal_path, read_csv
+        from retail_staging.sources.split_csv import read_split_csv
 
-        names = [r.file_name for r in files.select("file_name").distinct().collect()]
+        plain = ~F.col("file_name").endswith(".gz") & (F.col("file_size") > SPLIT_BYTES)
+        names = {r.file_name: r.split for r in files.select("file_name", plain.alias("split")).distinct().collect()}
         if not names:
             return self.spark.createDataFrame(
                 [], "file_id bigint, stg_row_number bigint, " + ", ".join(f"`{c}` string" for c in spec.column_names)
             )
-        paths = [literal_path(f"{self.path}/{n}") for n in names]
-        rows = read_csv(self.spark, paths, spec, self.fmt, normalize=False)
+        parts = []
+        for split, read in ((False, read_csv), (True, read_split_csv)):
+            paths = [literal_path(f"{self.path}/{name}") for name, large in names.items() if large == split]
+            if paths:
+                parts.append(read(self.spark, paths, spec, self.fmt, normalize=False))
+        rows = reduce(DataFrame.unionByName, parts)
         ids = files.select("file_id", F.col("file_name").alias("stg_file_name"))
         return sized_join(rows, ids, ["stg_file_name"], small_rows=len(names)).select(
             "file_id", "stg_row_number", *spec.column_names
