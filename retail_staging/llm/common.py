@@ -30,14 +30,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def map_slices(df: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply ``function`` to every slice of at most ``SLICE_ROWS`` rows of ``df``, without a shuffle."""
+    """Apply ``function`` to every slice of at most ``SLICE_ROWS`` rows of ``df``, without a shuffle.
+
+    Ids pass as text: beside a null, pandas would turn whole numbers into floats and round the large ones.
+    """
+    ids = [name for name in df.columns if name.endswith("_id") and f"{name} long" in schema]
+    for name in ids:
+        schema = schema.replace(f"{name} long", f"{name} string")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), SLICE_ROWS):
                 yield function(batch.iloc[start : start + SLICE_ROWS])
 
-    return df.mapInPandas(run, schema)
+    mapped = df.withColumns({name: F.col(name).cast("string") for name in ids}).mapInPandas(run, schema)
+    return mapped.withColumns({name: F.col(name).cast("long") for name in ids})
 
 
 def fixed_point(vectors: DataFrame, scale: float, offset: int = 0) -> DataFrame:

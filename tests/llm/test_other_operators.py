@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import math
+import time
 from random import Random
 
 import numpy as np
@@ -113,8 +114,45 @@ PAGE = """<html><head><title>t</title><style>p{}</style></head><body><nav><ul><l
 
 
 def test_article_blocks():
-    assert html_text.text_blocks(PAGE) == (["A & B", "One boldtext next", "Two é"], True)
-    assert html_text.text_blocks(None) == ([], False)
+    assert html_text.text_blocks(PAGE) == (["A & B", "One boldtext next", "Two é"], [False] * 3)
+    assert html_text.text_blocks(None) == ([], [])
+
+
+@pytest.mark.parametrize("html, lines", [
+    ("<html><head><title>t</title><meta charset=x><article><h1>A</h1><p>Text</article>", ["A", "Text"]),
+    ("<head><title>t</title>Text", ["Text"]),
+    ('<div class="content has-sidebar"><article><p>Text</article></div>', ["Text"]),
+    ('<article><p class="promo">Buy now<p>Real text<ul><li class="ad">Buy<li>Item</ul></article>', ["Real text", "Item"]),
+    ('<article><p>Text<p class="share-price">Up 3%</article>', ["Text", "Up 3%"]),
+    ("<div>The page's own long text</div><article><p>A card</article>", ["The page's own long text", "A card"]),
+    ("<article><p>One <b>two<p>three</b> four<div>five</article>", ["One two", "three four", "five"]),
+    ('<article>Text<section class="comment-list"><p>First!</section><table><tr><td>a<td>b<tr><td>c</table></article>', ["Text", "a", "b", "c"]),
+])
+def test_blocks_of_valid_pages(html, lines):
+    assert html_text.text_blocks(html)[0] == lines
+
+
+def test_time_to_read_a_page_grows_with_its_length():
+    def seconds(n):
+        began = time.process_time()
+        for _ in range(3):
+            html_text.text_blocks("<div><b><p>x</i></em></section>" * n)
+        return time.process_time() - began
+
+    assert seconds(16000) < 4 * 3 * seconds(4000)
+
+
+def test_differencing_settles_what_structure_leaves_open(spark):
+    def page(k, extra=""):
+        return f'<div>Own text of page {k}, at some length</div><article>Card of another page</article>{extra}'
+
+    named = '<article><p>Long text {0} {0}<p>quoted on both<p class="share-line">Tell your friends</p><p class="share-price">Up {0}%</article>'
+    rows = [(k, f"http://h/{k}", page(k)) for k in range(1, 5)] + [(k, f"http://i/{k}", named.format(k)) for k in (5, 6)]
+    rows += [(None, "http://j/1", page(7)), ((1 << 53) + 1, "http://j/2", page(8))]
+    found = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert found == {k: f"Own text of page {k}, at some length" for k in range(1, 5)} | {
+        k: f"Long text {k} {k}\n\nquoted on both\n\nUp {k}%" for k in (5, 6)} | {
+        None: "Own text of page 7, at some length", (1 << 53) + 1: "Own text of page 8, at some length"}
 
 
 def test_shared_lines_are_a_longest_common_subsequence():
