@@ -80,7 +80,7 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
     whole array expressions inside each other and computes them once per word.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    trimmed = F.regexp_replace(text, f"^[{SPACE}]+|[{SPACE}]+$", "")
+    trimmed = F.regexp_replace(text, f"^[{SPACE}]+|[{SPACE}]+\\z", "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
     first = docs.select(
         *carried,

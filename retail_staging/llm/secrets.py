@@ -3,8 +3,9 @@
 The patterns find assignments, access keys and long hex strings.  Every other long token is a
 candidate: a small convolutional network in numpy reads it with the characters around it and
 judges whether it is a secret.  One longer than the network's input is read in overlapping parts, and its highest
-score counts, so a key at the end of a path is seen.  The network is trained on labelled findings; its threshold is the highest
-that keeps the wanted recall on findings held out from training, on calibrated scores.
+score counts, so a key at the end of a path is seen.  The network is trained on labelled findings: those of the patterns and made-up keys
+in publicly documented formats, planted in the documents' own sentences, are secrets; the documents' other long tokens are not, unless they
+have such a format.  Its threshold is the highest that keeps the wanted recall on findings held out from training, on calibrated scores.
 
 Defined results: a null or empty text has no findings; without labelled findings of both kinds there is no
 network, and only the patterns count; positions are code points; repeated rows are scanned one by one.
@@ -14,8 +15,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -32,6 +36,16 @@ ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{32,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 
+ALPHANUMERIC = string.ascii_letters + string.digits
+#: Formats of keys as their issuers document them: prefix, characters and length of the rest.
+KEY_FORMATS = (
+    ("ghp_", ALPHANUMERIC, 36), ("gho_", ALPHANUMERIC, 36), ("glpat-", ALPHANUMERIC + "_-", 20), ("npm_", ALPHANUMERIC, 36),
+    ("xoxb-", string.digits + "-" + ALPHANUMERIC, 50), ("sk_live_", ALPHANUMERIC, 24), ("rk_live_", ALPHANUMERIC, 24),
+    ("AIza", ALPHANUMERIC + "_-", 35), ("hf_", string.ascii_letters, 34), ("eyJ", ALPHANUMERIC + "_-", 80), ("", ALPHANUMERIC + "+/", 40),
+    ("", ALPHANUMERIC, 32), ("", string.ascii_uppercase + "234567", 32),
+)
+KNOWN_KEY = re.compile("|".join(prefix for prefix, *_ in KEY_FORMATS if prefix))
+
 #: Characters read before a candidate, of it, after it, and in all.
 BEFORE, INSIDE, AFTER, WIDTH = 24, 48, 8, 80
 #: Characters of each part of a longer candidate, few enough to lie within a key, and from one part to the next.
@@ -81,7 +95,7 @@ def window(text: str, start: int, end: int, skipped: int = 0, length: int = INSI
     """The characters the network reads: some before, ``length`` of the candidate after those skipped, and what follows."""
     before = text[max(0, start - BEFORE) : start].rjust(BEFORE)
     inside = text[start + skipped : min(end, start + skipped + length)]
-    return (before + inside + text[end : end + AFTER]).ljust(WIDTH)
+    return before + inside.ljust(INSIDE) + text[end : end + AFTER].ljust(AFTER)
 
 
 def windows_over(text: str, start: int, end: int) -> list[str]:
@@ -93,15 +107,18 @@ def windows_over(text: str, start: int, end: int) -> list[str]:
 
 
 def codes(windows: list[str]) -> np.ndarray:
+    """Class numbers; the candidate's characters have their own, so that a key beside it does not pass for it."""
     points = np.array([list(map(ord, w)) for w in windows], np.int64).reshape(-1, WIDTH) - 32
-    return np.where((points >= 0) & (points < CLASSES - 1), points, CLASSES - 1)
+    classes = np.where((points >= 0) & (points < CLASSES - 1), points, CLASSES - 1)
+    classes[:, BEFORE : BEFORE + INSIDE] += CLASSES
+    return classes
 
 
 @dataclass
 class Network:
     """Embedding-free convolution over character classes, maximum over places, logistic output."""
 
-    kernel: np.ndarray  # reach, classes, filters
+    kernel: np.ndarray  # reach, classes around and in the candidate, filters
     bias: np.ndarray
     weight: np.ndarray
     offset: float
@@ -134,7 +151,7 @@ def held_out(count: int) -> tuple[np.ndarray, np.ndarray]:
     return order[: count // 5], order[count // 5 :]
 
 
-def train(windows: list[str], labels: list[int], recall: float = RECALL, rounds: int = 12) -> Network | None:
+def train(windows: list[str], labels: list[int], recall: float = RECALL, rounds: int = 20) -> Network | None:
     """Fit the network on four fifths of the findings; calibrate and set the threshold on the rest."""
     y = np.array(labels, float)
     if min(y.sum(), len(y) - y.sum()) < 10:
@@ -144,7 +161,7 @@ def train(windows: list[str], labels: list[int], recall: float = RECALL, rounds:
     if len(set(y[held])) < 2:
         return None
     x = codes(windows)
-    net = Network(rng.normal(0, 0.1, (REACH, CLASSES, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.1, FILTERS), 0.0)
+    net = Network(rng.normal(0, 0.1, (REACH, 2 * CLASSES, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.1, FILTERS), 0.0)
     balance = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     for step in range(rounds):
         rate = 0.5 / (1 + 0.2 * step)
@@ -166,12 +183,28 @@ def train(windows: list[str], labels: list[int], recall: float = RECALL, rounds:
         net.scale -= 0.1 * (error * raw).mean()
         net.shift -= 0.1 * error.mean()
     secret = np.sort(_sigmoid(net.scale * raw + net.shift)[truth == 1])
-    net.threshold = float(secret[int((1 - recall) * len(secret))])
+    # half of the misses allowed, so that findings never seen keep the recall as well
+    net.threshold = float(secret[int((1 - recall) / 2 * len(secret))])
     return net
 
 
+def made_up_key(draw: Random) -> str:
+    """A key of one of the documented formats."""
+    prefix, characters, length = draw.choice(KEY_FORMATS)
+    return prefix + "".join(draw.choices(characters, k=length))
+
+
+def planted_window(text: str, draw: Random) -> str:
+    """A window on a made-up key that stands in place of some word of ``text``."""
+    at = draw.randrange(len(text))
+    start, end = text.rfind(" ", 0, at) + 1, text.find(" ", at)
+    before, key = text[max(0, start - BEFORE) : start], made_up_key(draw)
+    near = before + key + (text[end : end + AFTER] if end >= 0 else "")
+    return draw.choice(windows_over(near, len(before), len(before) + len(key)))
+
+
 def labelled_findings(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, findings: int = TRAINING_FINDINGS) -> pd.DataFrame:
-    """Windows with labels from at most ``documents`` documents: pattern findings are secrets, other long tokens are not."""
+    """Windows with labels from at most ``documents`` documents, one of them on a planted key per document."""
     share = min(1.0, documents / max(docs.count(), 1))
     drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 20)) < int(share * (1 << 20))).select("text")
 
@@ -179,12 +212,20 @@ def labelled_findings(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, find
         for batch in batches:
             rows = []
             for text in batch["text"]:
+                text = text or ""
                 spans, others = scan(text)
+                draw = Random(zlib.crc32(text.encode("utf-8", "surrogatepass")))
                 for start, end, kind in spans:
                     if kind == "assign":  # the network judges the value, not the name before it
                         start = ASSIGN.match(text, start).start(2)
                     rows.append((window(text, start, end), 1))
-                rows += [(window(text, *span), 0) for span in others]
+                for start, end in others:
+                    if not KNOWN_KEY.match(text, start):
+                        rows.append((draw.choice(windows_over(text, start, end)), 0))
+                        before, token = made_up_key(draw) + " ", text[start:end]  # no secret beside one either
+                        rows.append((window(f"{before}{token} {made_up_key(draw)}", len(before), len(before) + len(token)), 0))
+                if text:
+                    rows.append((planted_window(text, draw), 1))
             if rows:
                 yield pd.DataFrame(rows, columns=["window", "label"])
 

@@ -226,24 +226,33 @@ def links(nodes: DataFrame, distance: int = MAX_DISTANCE, list_rows: int = LIST_
     return lists.mapInPandas(verify, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """Per document: doc_id, fingerprint (hex) and component_id, the smallest doc_id reachable over links."""
+def _grouped(docs: DataFrame, words: int, distance: int) -> DataFrame:
+    """Per document: doc_id, fingerprint, its component (a fingerprint) and component_id (the smallest doc_id there).
+
+    Fingerprints are the nodes, so texts that share a doc_id keep apart.
+    """
     prints = stored(fingerprints(docs, words), "simhash-fingerprints")
-    nodes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("node")).where("node is not null"), "simhash-nodes")
+    nodes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("least")).where("least is not null").withColumn("node", F.col("fp")), "simhash-nodes")
     components = smallest_reachable(links(nodes, distance))
-    named = nodes.join(components, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fp", "left").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    joined = nodes.join(components, "node", "left").select("fp", "least", F.coalesce("component", "node").alias("component"))
+    ids = joined.groupBy("component").agg(F.min("least").alias("component_id"))
+    return prints.join(joined.select("fp", "component").join(ids, "component"), "fp", "left").select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component", "component_id")
+
+
+def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """Per document: doc_id, fingerprint (hex) and component_id, the smallest doc_id reachable over links."""
+    return _grouped(docs, words, distance).drop("component")
 
 
 def keep_one(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """One row of ``docs`` for each component, that with its smallest doc_id; rows without a doc_id stay.
 
     Rows that share a doc_id are told apart by their fingerprints, so a repeated row goes and another text
-    under the same doc_id is judged by its own component.  Of a doc_id that leads several components one row stays.
+    under the same doc_id is judged by its own component.
     """
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    judged = stored(near_duplicates(docs, words, distance).where("doc_id is not null"), "simhash-judged")
+    judged = stored(_grouped(docs, words, distance).where("doc_id is not null"), "simhash-judged")
     shared = stored(judged.groupBy("doc_id").count().where("count > 1").select("doc_id"), "simhash-shared-ids")
     dropped = judged.where("doc_id <> component_id").select("doc_id").unionByName(shared)
     kept = docs.join(dropped, "doc_id", "left_anti").select(*columns)
@@ -254,8 +263,8 @@ def keep_one(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DI
     def digits(texts: pd.Series) -> pd.Series:
         return pd.Series([f"{fingerprint(t, words) % (1 << BITS):016x}" for t in texts])
 
-    leaders = judged.where("doc_id = component_id").join(shared, "doc_id", "left_semi").groupBy("doc_id").agg(
-        F.min("fingerprint").alias("_leader"))
+    leaders = judged.where("doc_id = component_id").join(shared, "doc_id", "left_semi").groupBy("doc_id", "component").agg(
+        F.min("fingerprint").alias("_print"))
     rows = docs.select(F.struct(*columns).alias("_row"), "doc_id", digits("text").alias("_print"))
-    first = rows.join(leaders, "doc_id").where("_print = _leader").groupBy("doc_id").agg(F.first("_row").alias("_row"))
+    first = rows.join(leaders, ["doc_id", "_print"]).groupBy("doc_id", "_print").agg(F.first("_row").alias("_row"))
     return kept.unionByName(first.select("_row.*"))
