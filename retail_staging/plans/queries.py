@@ -26,6 +26,7 @@ from retail_staging.operators.typed import normalize_nulls, project_typed
 from retail_staging.plans import generate, generate_checks, monitoring, quality, snapshots, stage_reports, warehouse
 from retail_staging.plans.loader import LoadFailed, copy_into, finish_load, prepare_many, validated_table
 from retail_staging.plans.pipeline import load_all, run_rows, scheduled_runs, slot_after, slot_not_before
+from retail_staging.plans.refresh import Warehouse
 from retail_staging.plans.store import StagingStore
 from retail_staging.session import materialize, new_workspace
 from retail_staging.sources import csv_io
@@ -396,8 +397,8 @@ def duplicate_staged_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
     """The latest copy of every key of the staging tables ``names``, stored once for all who read it."""
-    staged = staged_tables(spark, folder, names)
-    return {name: materialize(quality.latest_copies(df, specs.spec_for(name).key)) for name, df in staged.items()}
+    stage = stage_of(spark, folder)
+    return warehouse.latest_tables(stage, stage_clock(stage), names)
 
 
 # -- warehouse and marts -----------------------------------------------------------------------
@@ -415,6 +416,15 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.publish(warehouse.customer_history(stage, stage_clock(stage)), warehouse.CORE, "customer_history")
 
 
+def refresh_warehouse(spark: SparkSession, folder: str, first: dt.datetime = dt.datetime(2025, 1, 1),
+                      second: dt.datetime | None = None) -> DataFrame:
+    """Build the warehouse, bring it up to date, and report what changed in each table."""
+    stage = stage_of(spark, folder)
+    built = Warehouse(spark, new_workspace(spark, "warehouse"))
+    built.refresh(stage, first)
+    return built.refresh(stage, second or stage_clock(stage))
+
+
 def monthly_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per month, region, category and channel."""
     latest = latest_tables(spark, folder, [s.name for s in TABLES if s.name != "suppliers"])

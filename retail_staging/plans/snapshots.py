@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_staging.plans.quality import latest_copies
-from retail_staging.session import materialize
+from retail_staging.session import materialize, row_digest
 
 BUCKETS = 64
 
@@ -35,7 +35,7 @@ def merge_snapshot(spark: SparkSession, path: str, snapshot_rows: DataFrame, key
         return spark.read.schema(new.schema).parquet(path).where(F.col(key).isNotNull())
 
     def state(rows: DataFrame, name: str) -> DataFrame:
-        digest = F.sum(F.xxhash64(*snapshot_rows.columns).cast("decimal(38,0)"))
+        digest = F.sum(row_digest(snapshot_rows.columns).cast("decimal(38,0)"))
         return rows.groupBy("_bucket").agg(F.struct(F.count("*"), digest).alias(name))
 
     changed = state(new, "_new")

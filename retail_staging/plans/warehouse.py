@@ -8,12 +8,14 @@ table's rows and never appends copies.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_staging import specs
-from retail_staging.plans.loader import staged_rows
+from retail_staging.plans.loader import staged_rows, validated_table
+from retail_staging.plans.quality import latest_copies
 from retail_staging.session import materialize, new_workspace
 from retail_staging.sources.stage import Stage
 
@@ -33,6 +35,17 @@ def publish(df: DataFrame, schema: str, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def latest_tables(stage: Stage, clock: dt.datetime, names: list[str]) -> dict[str, DataFrame]:
+    """The latest copy of every key of the staging tables ``names`` at ``clock``, stored once for all who read it."""
+
+    def latest(name: str) -> DataFrame:
+        spec = specs.spec_for(name)
+        return materialize(latest_copies(validated_table(stage, spec, clock), spec.key))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return dict(zip(names, pool.map(latest, names)))
+
+
 # -- core --------------------------------------------------------------------------------------
 def dimensions(latest: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Customer, product, region and date dimensions, one row per key."""
@@ -62,28 +75,40 @@ def sales_facts(latest: dict[str, DataFrame]) -> DataFrame:
         "category_id", "supplier_id", "quantity", "total_price", "cost", margin.cast("decimal(38,2)").alias("margin"))
 
 
-def customer_history(stage: Stage, clock: dt.datetime) -> DataFrame:
+def customer_history(stage: Stage, clock: dt.datetime, history: DataFrame | None = None, since: dt.datetime | None = None) -> DataFrame:
     """One row per customer and period in which the staged data stayed the same.
 
     Every version of the customers file up to ``clock`` that loads without a bad field states its customers,
-    each by its last record.  A period starts where a statement differs from the one before.
+    each by its last record.  A period starts where a statement differs from the one before.  With an earlier
+    ``history``, which holds the versions up to ``since``, only later versions are read: they close open periods and begin new ones.
     """
     spec = specs.CUSTOMERS
-    files = materialize(stage.versions().where(
-        F.col("file_name").startswith(spec.prefix) & (F.col("modified_ts") <= F.lit(clock).cast("timestamp_ntz"))))
+    written = F.col("modified_ts")
+    wanted = F.col("file_name").startswith(spec.prefix) & (written <= F.lit(clock).cast("timestamp_ntz"))
+    if history is not None:
+        wanted &= written > F.lit(since).cast("timestamp_ntz")
+    files = materialize(stage.versions().where(wanted))
     rows = materialize(staged_rows(stage, spec, files, files.count()))
     bad = rows.where("_bad").select("file_id").distinct()
-    said = F.struct(*[c for c in spec.column_names if c != spec.key])
+    values = [c for c in spec.column_names if c != spec.key]
     stated = rows.join(bad, "file_id", "left_anti").where(F.col(spec.key).isNotNull()).groupBy(spec.key, "file_id").agg(
-        F.max_by(said, "stg_row_number").alias("said")).join(files.select("file_id", "modified_ts"), "file_id")
-    in_time = Window.partitionBy(spec.key).orderBy("modified_ts", "file_id")
-    begins = stated.withColumns({"_nth": F.row_number().over(in_time), "_before": F.lag("said").over(in_time)}).where(
+        F.max_by(F.struct(*values), "stg_row_number").alias("said")).join(files.select("file_id", "modified_ts"), "file_id")
+    order = ["modified_ts", "file_id"]
+    stated = stated.select(spec.key, *order, "said", F.lit(1).cast("long").alias("_from"))
+    if history is not None:
+        # an open period goes on from its place in the order, before all later versions
+        stated = stated.unionByName(history.where("is_current").select(
+            spec.key, F.col("valid_from").alias("modified_ts"), F.lit(None).cast("long").alias("file_id"), F.struct(*values).alias("said"),
+            F.col("period").alias("_from")))
+    in_time = Window.partitionBy(spec.key).orderBy(*order)
+    begins = stated.withColumns({
+        "_nth": F.row_number().over(in_time), "_before": F.lag("said").over(in_time), "_from": F.first("_from").over(in_time)}).where(
         (F.col("_nth") == 1) | ~F.col("said").eqNullSafe(F.col("_before")))
-    valid_to = F.lead("modified_ts").over(in_time)
-    is_last = F.lead("file_id").over(in_time).isNull()
-    return begins.select(
-        spec.key, F.row_number().over(in_time).cast("long").alias("period"), F.col("modified_ts").alias("valid_from"),
-        valid_to.alias("valid_to"), is_last.alias("is_current"), "said.*")
+    later = F.lead(F.struct("modified_ts")).over(in_time)
+    periods = begins.select(
+        spec.key, (F.col("_from") + F.row_number().over(in_time) - 1).cast("long").alias("period"), F.col("modified_ts").alias("valid_from"),
+        later["modified_ts"].alias("valid_to"), later.isNull().alias("is_current"), "said.*")
+    return periods if history is None else history.where("not is_current").unionByName(periods)
 
 
 # -- marts -------------------------------------------------------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A side with at most this many rows is broadcast; larger sides are shuffled.
@@ -45,6 +45,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def row_digest(columns: list[str]) -> Column:
+    """A hash of a row that also tells which of its columns are null."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
 def sized_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = BROADCAST_MAX_ROWS, small_rows: int | None = None) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when its size is checked.

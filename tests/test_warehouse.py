@@ -29,6 +29,11 @@ def test_customer_periods(spark, tmp_path):
     assert [(r.customer_id, r.period, r.city, r.is_current) for r in rows] == [
         (1, 1, "Rio", True), (2, 1, None, False), (2, 2, "Natal", False), (2, 3, None, True)]
     assert [r.valid_to for r in rows] == [None, rows[2].valid_from, rows[3].valid_from, None]
+    stage = DirectoryStage(spark, folder)
+    for version in stage.versions().collect():  # a later run goes on from the history as it was then
+        earlier = warehouse.customer_history(stage, version.modified_ts)
+        gone_on = warehouse.customer_history(stage, dt.datetime(2100, 1, 1), earlier, version.modified_ts)
+        assert gone_on.orderBy("customer_id", "period").collect() == rows
 
 
 def test_ranks_share_places(spark):
