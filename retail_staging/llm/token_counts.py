@@ -1,11 +1,14 @@
 """Token counts from a finite-state transducer compiled from a piece vocabulary.
 
-No piece of the vocabulary holds a word mark after another character, or a line break beside
-anything, so tokens never cross such places.  The transducer rests in its boundary state there.
-From it, a run of characters up to the next boundary is one transition, annotated
-with the number of tokens it emits.  Transitions are compiled when first met: a run is cut where two
-characters stand side by side in no piece, and the tokenizer library counts what is left whole.
-A full table is dropped and compiled anew, so its memory is bounded.
+The tokenizer joins characters to pieces, best score first.  Its result for a text is the only row of pieces in
+which every two neighbours, tokenized by themselves, come out as these two.  So the transducer's state is the last piece of what
+it has read.  At each character the next state is the piece that ends there and may stand beside the
+state before it, and the transition emits one token more than that state had.  Which pieces may stand side by side is compiled
+from the scores when two first meet.
+
+No piece holds a word mark after another character, or a line break beside anything, so tokens never cross such
+places: the transducer is in its first state again.  Runs between two such places repeat a lot; the tokens of short ones are
+kept in a table of bounded size.
 
 A long text is read in chunks that may be cut anywhere.  The state map of a chunk is its
 open first run, the tokens emitted after it and its open last run; maps compose
@@ -30,8 +33,10 @@ from retail_staging.llm.common import map_slices
 MARK = "▁"
 RUN = re.compile(f"\n|{MARK}*[^{MARK}\n]+|{MARK}+")
 CHUNK_CHARS = 1 << 16
-MAX_TRANSITIONS = 400_000
+#: Runs kept with their tokens, their longest length, and pairs of pieces kept.  A full table is dropped and filled anew.
+MAX_RUNS, MAX_RUN_CHARS, MAX_PAIRS = 1_000_000, 64, 1_000_000
 MAX_TOKENS = 4096
+TWO = (2,)
 
 
 class StateMap(NamedTuple):
@@ -47,23 +52,72 @@ class Transducer(dict):
 
     def __init__(self, model: bytes):
         super().__init__()
-        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        vocabulary = [self.pieces.id_to_piece(k) for k in range(len(self.pieces))]
-        if crossing := [p for p in vocabulary if len(RUN.findall(p)) > 1]:
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        own = [k for k in range(len(pieces)) if not (pieces.is_control(k) or pieces.is_unknown(k) or pieces.is_byte(k) or pieces.is_unused(k))]
+        self.scores = {pieces.id_to_piece(k): pieces.get_score(k) for k in own}
+        if crossing := [p for p in self.scores if len(RUN.findall(p)) > 1]:
             raise ValueError(f"pieces cross a boundary: {crossing[:5]}")
-        self.pairs = {p[k : k + 2] for p in vocabulary for k in range(len(p) - 1)}
+        longer: dict[str, set[int]] = {}
+        for piece in self.scores:
+            if len(piece) > 2:
+                longer.setdefault(piece[-3:], {2}).add(len(piece))
+        #: Lengths of the pieces of three or more characters that end with these three, longest first, and two.
+        self.lengths = {end: sorted(found, reverse=True) for end, found in longer.items()}
+        self.beside: dict[tuple[str, str], bool] = {}
+
+    def stands(self, left: str, right: str) -> bool:
+        """Whether the two pieces (the first may be empty) come out as they are when tokenized by themselves."""
+        parts, score_of = [*left, *right], self.scores.get
+        middle = len(left)  # parts of the first piece
+        scores = [score_of(a + b) for a, b in zip(parts, parts[1:])]
+        while True:
+            best, at = None, -1
+            for k, score in enumerate(scores):
+                if score is not None and (best is None or score > best):
+                    best, at = score, k
+            if best is None:
+                return len(parts) == (2 if left else 1)
+            if at == middle - 1:  # they grow together
+                return False
+            middle -= at < middle
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score_of(parts[at - 1] + parts[at])
+            if at < len(scores):
+                scores[at] = score_of(parts[at] + parts[at + 1])
+
+    def tokens(self, run: str) -> int:
+        """Read a run character by character."""
+        scores, beside, lengths = self.scores, self.beside, self.lengths
+        states, counts = [""], [0]
+        for end in range(1, len(run) + 1):
+            for length in lengths.get(run[end - 3 : end], TWO) if end > 2 else TWO[: end - 1]:
+                piece = run[end - length : end]
+                if piece not in scores or length > end:
+                    continue
+                pair = (states[end - length], piece)
+                fits = beside.get(pair)
+                if fits is None:
+                    if len(beside) >= MAX_PAIRS:
+                        beside.clear()
+                    fits = beside[pair] = self.stands(*pair)
+                if fits:
+                    states.append(piece)
+                    counts.append(counts[end - length] + 1)
+                    break
+            else:  # the character stays alone; one that is no piece is written as its bytes
+                alone = run[end - 1]
+                states.append(alone)
+                counts.append(counts[end - 1] + (1 if alone in scores else len(alone.encode("utf-8", "replace"))))
+        return counts[-1]
 
     def __missing__(self, run: str) -> int:
-        if len(self) >= MAX_TRANSITIONS:
-            self.clear()
-        cuts = [k for k in range(1, len(run)) if run[k - 1 : k + 1] not in self.pairs]
-        if cuts:
-            tokens = self.emitted([run[a:b] for a, b in zip([0, *cuts], [*cuts, len(run)])])
-        elif run == "\n":
-            tokens = 1
-        else:  # the line break in front keeps the run from being taken for the start of a text: two tokens more
-            tokens = len(self.pieces.encode("\n" + run)) - 2
-        self[run] = tokens
+        tokens = self.tokens(run)
+        if len(run) <= MAX_RUN_CHARS:
+            if len(self) >= MAX_RUNS:
+                self.clear()
+            self[run] = tokens
         return tokens
 
     def emitted(self, runs: list[str]) -> int:
