@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from secrets import token_bytes
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from retail_staging import specs
 from retail_staging.operators.lineage import rank_by_line
 from retail_staging.operators.pending import pending_files
 from retail_staging.operators.typed import normalize_nulls, project_typed
-from retail_staging.plans import generate, generate_checks, monitoring, quality, snapshots, stage_reports, warehouse
+from retail_staging.plans import (
+    customers, forecast, generate, generate_checks, monitoring, pseudonyms, quality, restatements, snapshots, stage_reports, warehouse)
 from retail_staging.plans.loader import LoadFailed, copy_into, finish_load, prepare_many, validated_table
 from retail_staging.plans.pipeline import load_all, run_rows, scheduled_runs, slot_after, slot_not_before
 from retail_staging.plans.refresh import Warehouse
@@ -437,6 +439,38 @@ def customer_value_mart(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.publish(warehouse.customer_value(latest), warehouse.MARTS, "customer_value")
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each cohort order again in each later month."""
+    latest = latest_tables(spark, folder, ["orders"])
+    return warehouse.publish(customers.retention(latest["orders"], stage_clock(stage_of(spark, folder))), warehouse.MARTS, "customer_retention")
+
+
+def match_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind each customer id."""
+    return customers.match_customers(latest_tables(spark, folder, ["customers"])["customers"])
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's revenue as it was known at the end of that and every later month."""
+    stage = stage_of(spark, folder)
+    return restatements.revenue_restatements(stage, stage_clock(stage))
+
+
+def forecast_product_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Units each product will sell in the next four weeks, and how well the last four were predicted."""
+    latest = latest_tables(spark, folder, ["products", "orders", "order_items"])
+    return forecast.product_demand(latest, stage_clock(stage_of(spark, folder)))
+
+
+def pseudonymous_copy(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """Write all staged tables as CSV files without anyone's identity; return the copied customers.
+
+    Without a ``key`` a new one is drawn and forgotten, so no later copy can be matched with this one.
+    """
+    tables = staged_tables(spark, folder, [s.name for s in TABLES])
+    return pseudonyms.write_copy(tables, key or token_bytes(32), f"{new_workspace(spark, 'pseudonymous')}/stage")
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Product pairs that share orders, for bundles and recommendations."""
     return warehouse.bought_together(latest_tables(spark, folder, ["order_items"])["order_items"])
