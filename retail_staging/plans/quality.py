@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_staging import specs
+from retail_staging.session import materialize, sized_join
 
 # Price bands by category: (categories, lowest, highest); other categories use DEFAULT_BAND.
 PRICE_BANDS = (((1, 2), 800, 5000), ((3, 5), 300, 2000), ((6, 7), 150, 1500))
@@ -152,7 +153,7 @@ def check_customer_rules(customers: DataFrame, regions: DataFrame) -> DataFrame:
     region_keys = regions.where(F.col("region_id").isNotNull()).select("region_id").distinct().withColumn(
         "_known", F.lit(True)
     )
-    joined = customers.join(region_keys, "region_id", "left")
+    joined = sized_join(customers, materialize(region_keys), ["region_id"], "left")
     age = full_years(F.col("birth_date"), F.col("registration_date"))
     rules = [
         ("gender", ~F.col("gender").isin(*GENDERS)),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_staging import specs
@@ -216,17 +216,27 @@ def late_order_arrivals(stage: TableStage, clock=None, threshold_days: int = 7)
 
 def stage_arrival_gaps(versions: DataFrame, clock) -> DataFrame:
     """Per staging table: its longest gap between arrivals up to ``clock``, and the silence since the last one."""
-    micros = F.unix_micros(F.col("modified_ts").cast("timestamp"))
-    seen = versions.where(F.col("modified_ts") <= F.lit(clock)).select(table_of_file(F.col("file_name")).alias("name"), "modified_ts")
-    following = F.lead("modified_ts").over(Window.partitionBy("name").orderBy("modified_ts"))
-    gaps = seen.where("name is not null").select(
-        "name", "modified_ts", F.coalesce(following, F.lit(clock).cast("timestamp_ntz")).alias("until"), micros.alias("from_us"))
-    length = F.unix_micros(F.col("until").cast("timestamp")) - F.col("from_us")
-    longest = F.max_by(F.struct("modified_ts", "until", length.alias("us")), F.struct(length, -F.col("from_us")))
-    end = F.unix_micros(F.lit(clock).cast("timestamp_ntz").cast("timestamp"))
-    found = gaps.groupBy("name").agg(
-        F.count(F.lit(1)).alias("versions"), longest.alias("gap"), ((end - F.max("from_us")) / 3.6e9).alias("silent_hours"))
+    clock = F.lit(clock).cast("timestamp_ntz")
+
+    def micros(time: Column) -> Column:
+        return F.unix_micros(time.cast("timestamp"))
+
+    def gap(start: Column, end: Column) -> Column:
+        """A gap that compares by its length, then the earlier one first."""
+        return F.struct((micros(end) - micros(start)).alias("us"), (-micros(start)).alias("earlier"), start.alias("start"), end.alias("end"))
+
+    # gaps within a day first, so that a table's days are sorted in one task, not its files
+    seen = versions.where(F.col("modified_ts") <= clock).select(
+        table_of_file(F.col("file_name")).alias("name"), F.to_date("modified_ts").alias("day"), "modified_ts").where("name is not null")
+    following = F.lead("modified_ts").over(Window.partitionBy("name", "day").orderBy("modified_ts"))
+    within = F.when(F.col("following").isNotNull(), gap(F.col("modified_ts"), F.col("following")))
+    days = seen.withColumn("following", following).groupBy("name", "day").agg(
+        F.count("*").alias("versions"), F.min("modified_ts").alias("first"), F.max("modified_ts").alias("last"), F.max(within).alias("within"))
+    next_day = F.coalesce(F.lead("first").over(Window.partitionBy("name").orderBy("day")), clock)
+    found = days.withColumn("after", gap(F.col("last"), next_day)).groupBy("name").agg(
+        F.sum("versions").alias("versions"), F.max(F.greatest("within", "after")).alias("gap"),
+        ((micros(clock) - micros(F.max("last"))) / 3.6e9).alias("silent_hours"))
     tables = versions.sparkSession.createDataFrame([(t.name, t.table) for t in specs.TABLES], "name string, table_name string")
     return tables.join(found, "name", "left").select(
-        "table_name", F.coalesce("versions", F.lit(0)).cast("long").alias("versions"), F.col("gap.modified_ts").alias("gap_start"),
-        F.col("gap.until").alias("gap_end"), (F.col("gap.us") / 3.6e9).alias("gap_hours"), "silent_hours")
+        "table_name", F.coalesce("versions", F.lit(0)).cast("long").alias("versions"), F.col("gap.start").alias("gap_start"),
+        F.col("gap.end").alias("gap_end"), (F.col("gap.us") / 3.6e9).alias("gap_hours"), "silent_hours")

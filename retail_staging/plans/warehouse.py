@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from retail_staging import specs
 from retail_staging.plans.loader import staged_rows, validated_table
 from retail_staging.plans.quality import latest_copies
-from retail_staging.session import materialize, new_workspace
+from retail_staging.session import materialize, new_workspace, sized_join
 from retail_staging.sources.stage import Stage
 
 #: Schemas of the warehouse core and of the marts.
@@ -151,7 +151,8 @@ def customer_value(latest: dict[str, DataFrame]) -> DataFrame:
     customers = materialize(latest["customers"].select("customer_id", "customer_segment").join(bought, "customer_id", "left").withColumns({
         "orders": F.coalesce("orders", F.lit(0)).cast("long"),
         "revenue": F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)")}))
-    return customers.join(ranks(customers, "revenue"), "revenue").join(favourite, "customer_id", "left").select(
+    # many customers may share one revenue, such as 0
+    return sized_join(customers, materialize(ranks(customers, "revenue")), ["revenue"]).join(favourite, "customer_id", "left").select(
         "customer_id", "customer_segment", "orders", "first_order", "last_order", "revenue",
         F.col("rank").alias("revenue_rank"), "top_category_id")
 

@@ -8,8 +8,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A side with at most this many rows is broadcast; larger sides are shuffled.
+# A side with at most this many rows and bytes is broadcast; larger sides are shuffled.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 << 20
+# Sides of so few rows are small whatever they hold, since staged texts have length limits; their bytes are not counted.
+BROADCAST_ALWAYS_ROWS = 50_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,8 +58,11 @@ def sized_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
     """Join ``big`` with ``small``, broadcasting ``small`` only when its size is checked.
 
     ``small`` should already be materialized (see :func:`materialize`) so that
-    counting it is cheap.  Beyond ``max_rows`` the join falls back to a shuffle.
+    counting it is cheap.  Beyond ``max_rows`` or the limit in bytes the join is a shuffle.
     """
     rows = small.count() if small_rows is None else small_rows
-    side = F.broadcast(small) if rows <= max_rows else small
+    fits = rows <= max_rows
+    if fits and rows > BROADCAST_ALWAYS_ROWS:
+        fits = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= BROADCAST_MAX_BYTES
+    side = F.broadcast(small) if fits else small
     return big.join(side, on, how)

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from retail_staging import specs
+from retail_staging import session, specs
 from retail_staging.functions import convert
 from retail_staging.plans import monitoring, queries, snapshots, stage_reports
 from retail_staging.plans.loader import copy_into
@@ -81,3 +81,22 @@ def test_stage_arrival_gaps(spark):
     assert found["stg_orders"] == (3, at(1), at(3), 48.0, 24.0)
     assert found["stg_regions"] == (1, at(2), at(6), 96.0, 96.0)
     assert found["stg_products"] == (0, None, None, None, None)
+
+
+def test_arrival_gaps_within_and_across_days(spark):
+    day, hours = at(1), [0, 1, 12, 13, 24, 35, 36, 47, 60, 60]  # 11 hours lie within a day and 13 across two
+    versions = spark.createDataFrame([("orders.csv", day + dt.timedelta(hours=h)) for h in hours], "file_name string, modified_ts timestamp_ntz")
+    for end, start, until in ((47, 1, 12), (60, 47, 60), (73, 47, 60), (74, 60, 74)):
+        found = stage_reports.stage_arrival_gaps(versions, day + dt.timedelta(hours=end)).where("table_name = 'stg_orders'").first()
+        assert (found.gap_start, found.gap_end) == (day + dt.timedelta(hours=start), day + dt.timedelta(hours=until))
+        assert found.versions == sum(h <= end for h in hours) and found.gap_hours == until - start
+
+
+def test_broad_tables_are_not_broadcast(spark, monkeypatch):
+    rows = spark.range(30).selectExpr("id", "repeat('x', 100) as text")
+    monkeypatch.setattr(session, "BROADCAST_ALWAYS_ROWS", 10)
+    for limit, broadcast in ((1 << 20, True), (1000, False)):
+        monkeypatch.setattr(session, "BROADCAST_MAX_BYTES", limit)
+        joined = session.sized_join(spark.range(50), rows, ["id"])
+        assert joined.count() == 30
+        assert ("strategy=broadcast" in joined._jdf.queryExecution().analyzed().toString()) == broadcast
