@@ -87,14 +87,14 @@ def check_line_totals(items: DataFrame, tolerance: str = "0.02") -> DataFrame:
     )
 
 
-def latest_copies(df: DataFrame, key: str, with_copies: bool = False) -> DataFrame:
+def latest_copies(df: DataFrame, key: str, with_copies: bool = False, columns: list[str] | None = None) -> DataFrame:
     """The latest copy of each non-null key: newest file, then greatest file id, then row number.
 
     ``df`` must carry ``modified_ts`` and ``file_id`` of each row's file.  The
     pick is a grouped ``max_by``, which combines map-side, so a key with many
-    copies never gathers them in one task.
+    copies never gathers them in one task.  ``columns`` are those to return, by default all.
     """
-    cols = [c for c in df.columns if c != key]
+    cols = [c for c in columns or df.columns if c != key]
     order = F.struct("modified_ts", "file_id", "stg_row_number")
     aggs = [F.max_by(F.struct(*cols), order).alias("_v")]
     if with_copies:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from retail_staging import specs
 from retail_staging.plans.loader import staged_rows, validated_table
 from retail_staging.plans.quality import latest_copies
-from retail_staging.session import materialize, new_workspace, sized_join
+from retail_staging.session import materialize, new_workspace, sized_join, stored
 from retail_staging.sources.stage import Stage
 
 #: Schemas of the warehouse core and of the marts.
@@ -36,11 +36,14 @@ def publish(df: DataFrame, schema: str, name: str) -> DataFrame:
 
 
 def latest_tables(stage: Stage, clock: dt.datetime, names: list[str]) -> dict[str, DataFrame]:
-    """The latest copy of every key of the staging tables ``names`` at ``clock``, stored once for all who read it."""
+    """The latest copy of every key of the staging tables ``names`` at ``clock``, stored once for all who read it.
+
+    Only source columns are kept, so that a row's lineage isn't sorted and moved with it.
+    """
 
     def latest(name: str) -> DataFrame:
         spec = specs.spec_for(name)
-        return materialize(latest_copies(validated_table(stage, spec, clock), spec.key))
+        return stored(latest_copies(validated_table(stage, spec, clock), spec.key, columns=spec.column_names))
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         return dict(zip(names, pool.map(latest, names)))
@@ -88,7 +91,7 @@ def customer_history(stage: Stage, clock: dt.datetime, history: DataFrame | None
     if history is not None:
         wanted &= written > F.lit(since).cast("timestamp_ntz")
     files = materialize(stage.versions().where(wanted))
-    rows = materialize(staged_rows(stage, spec, files, files.count()))
+    rows = stored(staged_rows(stage, spec, files, files.count()).drop("_bad_column", "_bad_value", "_bad_reason"))
     bad = rows.where("_bad").select("file_id").distinct()
     values = [c for c in spec.column_names if c != spec.key]
     stated = rows.join(bad, "file_id", "left_anti").where(F.col(spec.key).isNotNull()).groupBy(spec.key, "file_id").agg(
@@ -148,7 +151,7 @@ def customer_value(latest: dict[str, DataFrame]) -> DataFrame:
         orders.select("order_id", "customer_id"), "order_id").join(categories, "product_id").groupBy("customer_id", "category_id").agg(
         F.sum(F.coalesce("total_price", F.lit(0))).alias("spent"))
     favourite = spent.groupBy("customer_id").agg(F.min_by("category_id", F.struct(-F.col("spent"), "category_id")).alias("top_category_id"))
-    customers = materialize(latest["customers"].select("customer_id", "customer_segment").join(bought, "customer_id", "left").withColumns({
+    customers = stored(latest["customers"].select("customer_id", "customer_segment").join(bought, "customer_id", "left").withColumns({
         "orders": F.coalesce("orders", F.lit(0)).cast("long"),
         "revenue": F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)")}))
     # many customers may share one revenue, such as 0
@@ -159,7 +162,7 @@ def customer_value(latest: dict[str, DataFrame]) -> DataFrame:
 
 def bought_together(items: DataFrame) -> DataFrame:
     """Every pair of products that share an order, and how much more often they do than by chance."""
-    baskets = materialize(items.select("order_id", "product_id").where("order_id is not null and product_id is not null").distinct())
+    baskets = stored(items.select("order_id", "product_id").where("order_id is not null and product_id is not null").distinct())
     total = baskets.select("order_id").distinct().count()
     each = baskets.groupBy("product_id").agg(F.count("*").alias("n"))
     a, b = (baskets.select("order_id", F.col("product_id").alias(f"product_{side}")) for side in "ab")
